@@ -53,17 +53,33 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
-def replace(spark: SparkSession, src: str, dst: str) -> None:
-    """Move ``src`` to ``dst``, replacing an earlier ``dst`` (an earlier attempt)."""
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to a new path ``dst`` (its parent is created)."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
-    if fs.exists(d):
-        fs.delete(d, False)
     fs.mkdirs(d.getParent())
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
 
 
+def replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Atomically move file ``src`` to ``dst``, replacing an earlier ``dst``.
+
+    Uses ``FileContext.rename`` with ``OVERWRITE``: readers see either the old or
+    the new file, never a missing or partial one.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    s = jvm.org.apache.hadoop.fs.Path(src)
+    d = jvm.org.apache.hadoop.fs.Path(dst)
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(s.toUri(), conf)
+    fc.mkdir(d.getParent(), jvm.org.apache.hadoop.fs.permission.FsPermission.getDirDefault(), True)
+    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    arr = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    arr[0] = overwrite
+    fc.rename(s, d, arr)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a manifest or a marker), replacing an earlier one."""
     fs, p = _fs(spark, path)
