@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedroute import FIELDS
 from feedroute.functions import paths as P
 from feedroute.functions.records import split_fields, strip_cr, write_record, record_columns
+from feedroute.operators.joins import join_bounded
 from feedroute.operators.lineage import batch_inputs, route_of_checkpoint, sink_log_batches
 from feedroute.operators.ordinal import line_block, ordinal
 from feedroute.operators.parsing import parse_lines
@@ -29,7 +30,7 @@ def with_folder(df: DataFrame, path: str = "path") -> DataFrame:
 def committed_output_rows(committed: DataFrame, delivered: DataFrame) -> DataFrame:
     """Delivered lines of files the commit log of the folder holding them names."""
     keys = committed.select("checkpoint", F.col("output_path").alias("path"))
-    return with_folder(delivered).join(keys, ["checkpoint", "path"]).select("checkpoint", "path", "line_no", "line")
+    return join_bounded(with_folder(delivered), keys, ["checkpoint", "path"]).select("checkpoint", "path", "line_no", "line")
 
 
 def lines_per_file(delivered: DataFrame) -> DataFrame:
@@ -120,13 +121,14 @@ def reconciled_batches(log: DataFrame, inputs: DataFrame) -> DataFrame:
 
 
 def _expected_and_delivered(batches: DataFrame, committed: DataFrame, routed: DataFrame, delivered: DataFrame):
-    expected = batches.join(routed.select("file_id", "route", *FIELDS), ["file_id", "route"]).select(
+    keys = batches.where(F.col("file_id").isNotNull()).select("file_id", "route", "checkpoint", "batch_id")
+    expected = join_bounded(routed.select("file_id", "route", *FIELDS), keys, ["file_id", "route"]).select(
         "checkpoint", "batch_id", *FIELDS
     )
     outputs = committed.select("checkpoint", "batch_id", F.col("output_path").alias("path"))
     named = batches.where("owns_name").select("checkpoint", "batch_id", F.col("named_path").alias("path"))
     sources = outputs.unionByName(named).distinct()
-    got = parse_lines(delivered.select("path", "line"), keep=["path"]).join(sources, "path").select(
+    got = join_bounded(parse_lines(delivered.select("path", "line"), keep=["path"]), sources, "path").select(
         "checkpoint", "batch_id", *FIELDS
     )
     return expected, got
@@ -189,7 +191,7 @@ def complete_output_naming(lineage_rows: DataFrame, inputs: DataFrame, listing:
         .when((F.col("part") == 1) & F.coalesce(F.col("named_exists"), F.lit(False)), F.col("named_path"))
     )
     sources = parts.select(F.col("named_path").alias("final_path"), "part", src.alias("path")).where(F.col("path").isNotNull())
-    rows = delivered.join(sources, "path").select("final_path", "part", "line_no", "line")
+    rows = join_bounded(delivered, sources, "path").select("final_path", "part", "line_no", "line")
     numbered = ordinal(
         rows,
         group=["final_path"],
@@ -229,7 +231,7 @@ def pending_delivery_rows(uncommitted: DataFrame, unread: DataFrame, routed: Dat
         .distinct()
         .withColumn("route", route_of_checkpoint(F.col("checkpoint")))
     )
-    return owed.join(routed, ["file_id", "route"]).select("checkpoint", "file_id", "line_no", *FIELDS)
+    return join_bounded(routed, owed, ["file_id", "route"]).select("checkpoint", "file_id", "line_no", *FIELDS)
 
 
 def landing_to_commit_latency(committed: DataFrame, inputs: DataFrame, landing: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedroute.functions import paths as P
 from feedroute.functions.records import strip_cr
+from feedroute.operators.joins import join_bounded
 from feedroute.operators.parsing import parse_lines
 from feedroute.operators.routing import KNOWN_TAGS
 
@@ -28,6 +29,16 @@ def read_files(landing: DataFrame) -> DataFrame:
     return with_file_keys(landing).where("is_read")
 
 
+def read_lines(landing: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines of the files the stream reads.
+
+    Lines of unknown files are kept out too (an inner semi join on the read
+    files); the file table is broadcast after a size check, so the lines are
+    never shuffled for this filter.
+    """
+    return join_bounded(lines, read_files(landing).select("file_id"), "file_id", "left_semi")
+
+
 def path_basename(landing: DataFrame) -> DataFrame:
     """``file_id, path, file_name``: the last path segment, unchanged."""
     return landing.select("file_id", "path", P.basename(F.col("path")).alias("file_name"))

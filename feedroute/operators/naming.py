@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedroute import FIELDS
 from feedroute.functions import paths as P
+from feedroute.operators.joins import join_bounded
 from feedroute.operators.ordinal import line_block, ordinal
 
 
@@ -44,7 +45,7 @@ def named_output_rows(routed: DataFrame, landing: DataFrame, token: str = "mobil
     targets = routed_file_names(routed, landing, token)
     clean = targets.join(name_clashes(targets).select("target_path"), "target_path", "left_anti")
     keyed = clean.join(landing.select("file_id", F.col("path").alias("source_path")), "source_path")
-    rows = routed.join(keyed.select("file_id", "route", "target_path"), ["file_id", "route"]).select(
+    rows = join_bounded(routed, keyed.select("file_id", "route", "target_path"), ["file_id", "route"]).select(
         "target_path", F.col("line_no").alias("src_line"), *FIELDS
     )
     numbered = ordinal(rows, ["target_path"], ["src_line"], [line_block("src_line")], name="line_no")

@@ -61,17 +61,22 @@ def lines_by_field_count(landing: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def approx_distinct_record_ids(routed: DataFrame, landing: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per gateway and route: HyperLogLog++ estimate of distinct non-null record ids (C2 as text).
+    """Per gateway and route: HyperLogLog estimate of distinct non-null record ids (C2 as text).
 
-    The sketch merges across tasks, so the cost is one pass and a tiny shuffle
-    of sketches; ``rsd`` 0.01 keeps the estimate well inside a 5% error.
+    One sketch per file and route is built where the rows are (a partial
+    aggregation), joined to the small file table for the gateway, and the
+    sketches are merged per gateway. No row-level join or shuffle of ids is
+    needed, and the same per-file sketches can be kept and merged batch by
+    batch. ``lg_k`` 14 gives about 1% error, well inside 5%.
     """
     files = read_files(landing).select("file_id", "gateway")
+    lg_k = 14 if rsd >= 0.008 else 16
+    per_file = routed.where(F.col("C2").isNotNull()).groupBy("file_id", "route").agg(F.hll_sketch_agg("C2", lg_k).alias("s"))
     return (
-        routed.select("file_id", "route", "C2")
-        .join(files, "file_id")
+        per_file.join(files, "file_id")
         .groupBy("gateway", "route")
-        .agg(F.approx_count_distinct("C2", rsd).cast("double").alias("approx_distinct"))
+        .agg(F.hll_union_agg("s", True).alias("s"))
+        .select("gateway", "route", F.hll_sketch_estimate("s").cast("double").alias("approx_distinct"))
     )
 
 

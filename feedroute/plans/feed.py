@@ -31,8 +31,7 @@ def parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
 def read_parsed(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed records of the files the stream reads (hidden and in-flight files left out)."""
     t = Tables(spark, folder)
-    files = fo.read_files(t.landing_files).select("file_id")
-    return parse_lines(t.feed_lines.join(files, "file_id", "left_semi"))
+    return parse_lines(fo.read_lines(t.landing_files, t.feed_lines))
 
 
 def routed_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,8 +66,7 @@ def route_feed_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    files = fo.read_files(t.landing_files).select("file_id")
-    parsed = parse_with_raw(t.feed_lines.join(files, "file_id", "left_semi"))
+    parsed = parse_with_raw(fo.read_lines(t.landing_files, t.feed_lines))
     return quarantine(parsed).select("file_id", "line_no", "route", *FIELDS, "raw_line")
 
 
