@@ -128,3 +128,140 @@ ORACLES = {
     "empty_input_files": EMPTY_INPUT_FILES_SQL,
     "validate_launch_arguments": VALIDATE_LAUNCH_ARGUMENTS_SQL,
 }
+
+# Lineage and delivery reports over the streaming logs. Shared views: source
+# entries (decoded input per batch) and committed outputs (batch of the plain
+# log file holding a path, else the smallest compact file holding it).
+_LINEAGE_CTES = f"""
+entries AS (
+  SELECT checkpoint, log, file_name, line_no,
+         CAST(replace(file_name, '.compact', '') AS BIGINT) AS file_batch,
+         ends_with(file_name, '.compact') AS compact,
+         json_extract_string(text, '$.path') AS path,
+         CAST(json_extract(text, '$.batchId') AS BIGINT) AS src_batch,
+         CAST(json_extract(text, '$.modificationTime') AS BIGINT) AS mtime
+  FROM checkpoint_log
+  WHERE json_valid(text) AND json_type(text) = 'OBJECT' AND json_extract_string(text, '$.path') IS NOT NULL
+),
+inputs AS (
+  SELECT DISTINCT e.checkpoint, e.src_batch AS batch_id, e.path AS logged_path,
+         {_DECODED.format(col='e.path')} AS decoded
+  FROM entries e WHERE e.log = 'sources/0'
+),
+matched AS (
+  SELECT i.*, l.file_id FROM inputs i LEFT JOIN landing_files l ON l.path = i.decoded
+),
+batch_input AS (
+  SELECT checkpoint, batch_id, min(decoded) AS decoded, arg_min(file_id, decoded) AS file_id
+  FROM matched GROUP BY checkpoint, batch_id
+),
+committed AS (
+  SELECT checkpoint, path AS output_path,
+         coalesce(min(file_batch) FILTER (WHERE NOT compact), min(file_batch) FILTER (WHERE compact)) AS batch_id,
+         max(mtime) AS mtime
+  FROM entries WHERE log = '_spark_metadata' GROUP BY checkpoint, path
+)"""
+
+MATCH_LOGGED_INPUTS_SQL = f"""
+WITH {_LINEAGE_CTES}
+SELECT checkpoint, batch_id, logged_path, file_id FROM matched
+"""
+
+LINEAGE_FROM_CHECKPOINT_LOGS_SQL = f"""
+WITH {_LINEAGE_CTES}
+SELECT c.checkpoint, regexp_extract(c.checkpoint, '[^/]*$') AS route, c.batch_id, b.file_id, c.output_path
+FROM committed c LEFT JOIN batch_input b USING (checkpoint, batch_id)
+"""
+
+LINEAGE_JOIN_SQL = f"""
+WITH {_LINEAGE_CTES}
+SELECT DISTINCT c.checkpoint, c.batch_id, regexp_extract(i.decoded, '[^/]*$') AS source_file,
+       regexp_extract(c.output_path, '[^/]*$') AS output_file
+FROM committed c JOIN inputs i USING (checkpoint, batch_id)
+"""
+
+LATEST_OUTPUT_PER_SOURCE_SQL = f"""
+WITH {_LINEAGE_CTES},
+pairs AS (
+  SELECT c.checkpoint, c.batch_id, regexp_extract(i.decoded, '[^/]*$') AS source_file,
+         min(regexp_extract(c.output_path, '[^/]*$')) AS output_file
+  FROM committed c JOIN inputs i USING (checkpoint, batch_id)
+  GROUP BY 1, 2, 3
+)
+SELECT checkpoint, source_file, max(batch_id) AS batch_id, arg_max(output_file, batch_id) AS output_file
+FROM pairs GROUP BY checkpoint, source_file
+"""
+
+PENDING_OUTPUTS_SQL = f"""
+WITH {_LINEAGE_CTES}
+SELECT DISTINCT c.checkpoint, c.batch_id, regexp_extract(i.decoded, '[^/]*$') AS source_file, c.output_path
+FROM committed c JOIN inputs i USING (checkpoint, batch_id)
+WHERE c.output_path IN (SELECT path FROM output_listing WHERE NOT is_dir)
+"""
+
+COMMITTED_OUTPUT_ROWS_SQL = f"""
+WITH {_LINEAGE_CTES}
+SELECT c.checkpoint, d.path, d.line_no, d.line
+FROM delivered_lines d JOIN committed c ON c.output_path = d.path AND c.checkpoint = regexp_replace(d.path, '/[^/]*$', '')
+"""
+
+ORPHAN_OUTPUT_FILES_SQL = f"""
+WITH {_LINEAGE_CTES},
+ck AS (SELECT DISTINCT checkpoint FROM checkpoint_log),
+cand AS (
+  SELECT o.path, o.size_bytes, regexp_replace(o.path, '/[^/]*$', '') AS checkpoint
+  FROM output_listing o
+  WHERE NOT o.is_dir AND starts_with(regexp_extract(o.path, '[^/]*$'), 'part-')
+)
+SELECT cand.path, cand.size_bytes, (SELECT count(*) FROM delivered_lines d WHERE d.path = cand.path) AS n_lines
+FROM cand JOIN ck USING (checkpoint)
+WHERE NOT EXISTS (SELECT 1 FROM committed c WHERE c.checkpoint = cand.checkpoint AND c.output_path = cand.path)
+"""
+
+MISSING_COMMITTED_FILES_SQL = f"""
+WITH {_LINEAGE_CTES},
+firsts AS (SELECT checkpoint, batch_id, min(output_path) AS first_path FROM committed GROUP BY 1, 2),
+named AS (
+  SELECT checkpoint, batch_id,
+         checkpoint || '/' || replace(regexp_extract(decoded, '[^/]*$'), 'mobile', regexp_extract(checkpoint, '[^/]*$')) AS named_path
+  FROM batch_input
+)
+SELECT c.checkpoint, c.batch_id, c.output_path,
+       CASE WHEN c.output_path = f.first_path AND n.named_path IN (SELECT path FROM output_listing) THEN 'renamed' ELSE 'lost' END AS status
+FROM committed c JOIN firsts f USING (checkpoint, batch_id) LEFT JOIN named n USING (checkpoint, batch_id)
+WHERE c.output_path NOT IN (SELECT path FROM output_listing)
+"""
+
+LANDING_TO_COMMIT_LATENCY_SQL = f"""
+WITH {_LINEAGE_CTES},
+commits AS (SELECT checkpoint, batch_id, max(mtime) AS ms FROM committed GROUP BY 1, 2)
+SELECT c.checkpoint, c.batch_id, b.file_id, coalesce(l.landed_at, l.modified_at) AS landed,
+       make_timestamp(c.ms * 1000) AS committed_at,
+       (c.ms * 1000 - epoch_us(coalesce(l.landed_at, l.modified_at))) / 1e6 AS latency_seconds
+FROM commits c JOIN batch_input b USING (checkpoint, batch_id) JOIN landing_files l ON l.file_id = b.file_id
+"""
+
+UNREAD_INPUT_FILES_SQL = f"""
+WITH {_LINEAGE_CTES},
+f AS (
+  SELECT file_id, path, landed_at, split_part(path, '/in/', 1) AS gateway FROM landing_files WHERE {_READ.format(p='path')}
+),
+cands AS (SELECT f.*, f.gateway || '/out/' || r.route AS checkpoint FROM f, (VALUES ('usage'), ('topup')) r(route))
+SELECT checkpoint, file_id, path, landed_at FROM cands
+WHERE NOT EXISTS (SELECT 1 FROM inputs i WHERE i.checkpoint = cands.checkpoint AND i.decoded = cands.path)
+"""
+
+ORACLES.update(
+    {
+        "match_logged_inputs": MATCH_LOGGED_INPUTS_SQL,
+        "lineage_from_checkpoint_logs": LINEAGE_FROM_CHECKPOINT_LOGS_SQL,
+        "lineage_join": LINEAGE_JOIN_SQL,
+        "latest_output_per_source": LATEST_OUTPUT_PER_SOURCE_SQL,
+        "pending_outputs": PENDING_OUTPUTS_SQL,
+        "committed_output_rows": COMMITTED_OUTPUT_ROWS_SQL,
+        "orphan_output_files": ORPHAN_OUTPUT_FILES_SQL,
+        "missing_committed_files": MISSING_COMMITTED_FILES_SQL,
+        "landing_to_commit_latency": LANDING_TO_COMMIT_LATENCY_SQL,
+        "unread_input_files": UNREAD_INPUT_FILES_SQL,
+    }
+)
