@@ -10,16 +10,37 @@ normal shuffle join, which adaptive execution may still split for skewed keys.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest small side broadcast to every task (rows of a few ids and a path).
 BROADCAST_ROWS = 1_000_000
 
+# A small side whose planned size, times DECODED_SLACK for decompression, is at
+# most this many bytes is broadcast without counting it first.
+PLANNED_BYTES = 64 << 20
+DECODED_SLACK = 10
+
+
+def planned_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan: file sizes at the scans, never raised
+    by filters or aggregations above them (no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``big.join(small, on, how)``, broadcasting ``small`` when it has at most
-    ``max_rows`` rows (counted with one small job)."""
+    ``max_rows`` rows.
+
+    A small side whose planned size is far below the broadcast limit is
+    broadcast at once. Otherwise it is persisted (memory, then disk) before it is counted, so
+    the count and the join share one computation of it; a lost cached block is
+    recomputed from its lineage.
+    """
+    if planned_bytes(small) * DECODED_SLACK <= PLANNED_BYTES:
+        return big.join(F.broadcast(small), on, how)
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if small.limit(max_rows + 1).count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)

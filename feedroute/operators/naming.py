@@ -10,13 +10,14 @@ are reported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedroute import FIELDS
 from feedroute.functions import paths as P
 from feedroute.operators.joins import join_bounded
-from feedroute.operators.ordinal import line_block, ordinal
+from feedroute.operators.ordinal import line_block
 
 
 def routed_file_names(routed: DataFrame, landing: DataFrame, token: str = "mobile") -> DataFrame:
@@ -41,12 +42,27 @@ def named_output_rows(routed: DataFrame, landing: DataFrame, token: str = "mobil
     """Rows of every named output file, numbered from 1 in the input's line order.
 
     Clashing inputs are left out. Columns: target_path, line_no, six fields.
+
+    Two passes over the routed rows: one aggregation counts rows per file, route
+    and block of 65536 line numbers (giving both the targets and, by a running
+    sum over that small table, each block's first line number in its target);
+    the second numbers rows inside their block only, so a huge input file is
+    numbered by many tasks.
     """
-    targets = routed_file_names(routed, landing, token)
+    blk = line_block("line_no")
+    blocks = routed.groupBy("file_id", "route", blk.alias("blk")).agg(F.count(F.lit(1)).alias("n"))
+    blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    targets = routed_file_names(blocks, landing, token)
     clean = targets.join(name_clashes(targets).select("target_path"), "target_path", "left_anti")
-    keyed = clean.join(landing.select("file_id", F.col("path").alias("source_path")), "source_path")
-    rows = join_bounded(routed, keyed.select("file_id", "route", "target_path"), ["file_id", "route"]).select(
-        "target_path", F.col("line_no").alias("src_line"), *FIELDS
+    keyed = clean.join(landing.select("file_id", F.col("path").alias("source_path")), "source_path").select(
+        "file_id", "route", "target_path"
+    )
+    running = Window.partitionBy("target_path").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.join(keyed, ["file_id", "route"]).select(
+        "file_id", "route", "blk", "target_path", F.coalesce(F.sum("n").over(running), F.lit(0)).alias("offset")
+    )
+    rows = join_bounded(routed.withColumn("blk", blk), offsets, ["file_id", "route", "blk"])
+    inner = Window.partitionBy("file_id", "route", "blk").orderBy("line_no")
+    return rows.select(
+        "target_path", (F.col("offset") + F.row_number().over(inner)).cast("bigint").alias("line_no"), *FIELDS
     )
-    numbered = ordinal(rows, ["target_path"], ["src_line"], [line_block("src_line")], name="line_no")
-    return numbered.select("target_path", F.col("line_no").cast("bigint"), *FIELDS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +20,11 @@ class Run:
         self.t = Tables(spark, folder)
         self.spark, self.folder = spark, folder
         self.log = self.t.checkpoint_log
-        self.entries = ln.manifest_entries(self.log)
-        self.inputs = ln.logged_inputs(self.entries, self.t.landing_files)
-        self.committed = ln.committed_outputs(self.entries)
+        # The log tables are one row per log line, file or batch; they feed most
+        # reports of a run, so they are computed once and kept (memory, then disk).
+        self.entries = ln.manifest_entries(self.log).persist(StorageLevel.MEMORY_AND_DISK)
+        self.inputs = ln.logged_inputs(self.entries, self.t.landing_files).persist(StorageLevel.MEMORY_AND_DISK)
+        self.committed = ln.committed_outputs(self.entries).persist(StorageLevel.MEMORY_AND_DISK)
         self.checkpoints = self.log.select("checkpoint").distinct()
 
     def lineage(self) -> DataFrame:

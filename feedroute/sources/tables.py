@@ -18,9 +18,36 @@ TABLES = (
 )
 
 
+# Tables with one row per line; parsing them is the CPU-heavy part of most jobs.
+LINE_TABLES = ("feed_lines", "delivered_lines")
+
+# A scan is spread over the cores only below this size (bytes, estimated).
+SPREAD_MAX_BYTES = 1 << 30
+
+
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder as a DataFrame."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark, df) if name in LINE_TABLES else df
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a small scan that yields far fewer splits than there are cores.
+
+    A file written as one row group is read by a single task, which then does
+    all the per-line parsing alone. When such a scan is small (under
+    ``SPREAD_MAX_BYTES``), a round-robin repartition over the cores costs little
+    and lets every core parse. Large inputs have many splits already and are
+    returned unchanged, so they are never shuffled for this.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if splits * 2 > cores:
+        return df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) > SPREAD_MAX_BYTES:
+        return df
+    return df.repartition(cores)
 
 
 class Tables:
