@@ -64,7 +64,7 @@ def feed_stream(
     return with_source(_reader(spark.readStream, newest_first, files_per_batch, max_file_age).load(input_dir))
 
 
-def feed_table(spark: SparkSession, input_dir: str) -> DataFrame:
+def feed_table(spark: SparkSession, input_dir: str | list[str]) -> DataFrame:
     """The rows of ``feed_stream`` plus ``pos``, for a one-off batch read of a folder."""
     return with_position(with_source(_reader(spark.read, False, None, MAX_FILE_AGE).load(input_dir)))
 

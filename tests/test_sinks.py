@@ -120,3 +120,14 @@ def test_named_stream_names_files_and_skips_clashes(spark, gateway):
     entries = read_manifests(spark, manifests).orderBy("batch_id", "entry_no").collect()
     assert [e.batch_id for e in entries] == sorted(e.batch_id for e in entries)
     assert {e.route for e in entries} == {"usage", "topup"}
+
+
+def test_name_shared_with_a_file_without_rows_is_no_clash(spark, gateway):
+    # usage002.tsv has only topup rows, so it never writes usage/usage002.tsv.
+    write(f"{gateway}/in/d3/usage002.tsv", ["TOPUP 9 c t 1 c"], 1_700_000_400)
+    ck = tempfile.mkdtemp(prefix="feedroute-ck-")
+    manifests = f"{ck}/manifests"
+    start_named_stream(spark, f"{gateway}/in", manifests, ck).awaitTermination()
+    targets = {r.target_path.rsplit("/out/", 1)[1] for r in read_named(spark, manifests).collect()}
+    assert "usage/usage002.tsv" in targets
+    assert "topup/usage002.tsv" in targets
