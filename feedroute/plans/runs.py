@@ -69,6 +69,17 @@ def lineage_from_checkpoint_logs(spark: SparkSession, folder: str) -> DataFrame:
     return Run(spark, folder).lineage()
 
 
+LINEAGE_KEYS = ("checkpoint", "output_path")
+
+
+def store_lineage(spark: SparkSession, folder: str, table: str) -> int:
+    """Upsert the run's lineage into a versioned table keyed by checkpoint and
+    output path, so storing a replayed run again adds no duplicates."""
+    from feedroute.sinks.tables import upsert
+
+    return upsert(spark, table, Run(spark, folder).lineage(), LINEAGE_KEYS)
+
+
 def lineage_join(spark: SparkSession, folder: str) -> DataFrame:
     return Run(spark, folder).pairs().drop("output_path")
 

@@ -1,0 +1,43 @@
+"""Versioned tables with key-based upserts, for lineage and reports.
+
+A table folder holds versions ``v=<n>`` and a ``_latest`` pointer. An upsert
+writes a new version holding the new rows plus every old row whose key the new
+rows do not carry, then moves the pointer, so a replayed batch replaces its
+rows instead of adding duplicates and readers always see a whole version.
+Earlier versions are left in place (readers never look at them).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedroute import fs
+
+
+def current_version(spark: SparkSession, table: str) -> int | None:
+    text = fs.read_text(spark, f"{table.rstrip('/')}/_latest")
+    return int(text.strip()) if text and text.strip() else None
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """The latest version of a table."""
+    v = current_version(spark, table)
+    if v is None:
+        raise FileNotFoundError(f"no version under {table}")
+    return spark.read.parquet(f"{table.rstrip('/')}/v={v}")
+
+
+def upsert(spark: SparkSession, table: str, rows: DataFrame, keys: Sequence[str]) -> int:
+    """Insert ``rows``, replacing earlier rows with the same ``keys``; returns the new version."""
+    table = table.rstrip("/")
+    v = current_version(spark, table)
+    merged = rows
+    if v is not None:
+        old = spark.read.parquet(f"{table}/v={v}")
+        merged = rows.unionByName(old.join(rows.select(*keys).distinct(), list(keys), "left_anti"))
+    nxt = 0 if v is None else v + 1
+    merged.write.mode("overwrite").parquet(f"{table}/v={nxt}")
+    fs.write_text(spark, f"{table}/_latest", str(nxt))
+    return nxt

@@ -190,3 +190,13 @@ def test_split_partitions_rows(spark, sf001):
     assert split.count() == parsed.count()
     assert {r.route for r in split.select("route").distinct().collect()} <= {"usage", "topup", "other"}
     assert set(FIELDS) <= set(split.columns)
+
+
+def test_lineage_store_upserts_without_duplicates(spark, sf001, tmp_path):
+    from feedroute.sinks.tables import read_table
+
+    table = str(tmp_path / "lineage")
+    assert runs.store_lineage(spark, sf001, table) == 0
+    assert runs.store_lineage(spark, sf001, table) == 1
+    stored = read_table(spark, table)
+    assert spark_bag(stored) == spark_bag(runs.lineage_from_checkpoint_logs(spark, sf001), stored.columns)
