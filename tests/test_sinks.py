@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedroute import FIELDS
 from feedroute.plans.jobs import OverlapError, route_folder
@@ -131,3 +132,44 @@ def test_name_shared_with_a_file_without_rows_is_no_clash(spark, gateway):
     targets = {r.target_path.rsplit("/out/", 1)[1] for r in read_named(spark, manifests).collect()}
     assert "usage/usage002.tsv" in targets
     assert "topup/usage002.tsv" in targets
+
+
+def test_accepted_launches_run_and_rejected_ones_touch_nothing(spark, gateway):
+    from feedroute.operators.launch import validate_launches
+    from feedroute.plans.jobs import run_launches
+    from feedroute.sources.feed import feed_table, parse_feed
+    from feedroute.operators.routing import route_records
+
+    base = "file://" + gateway
+    landing = spark.createDataFrame(
+        [(1, f"{base}/in/d1/mobile001.tsv"), (2, f"{base}/in/d2/mobile002.tsv"), (3, f"{base}/in/d1/old.tsv")],
+        "file_id long, path string",
+    )
+    # Made-up launch requests: good, bad format, overlapping, missing input, too few arguments.
+    requests = spark.createDataFrame(
+        [
+            (1, [f"{base}/in/", f"{base}/out-a", " JSON "]),
+            (2, [f"{base}/in", f"{base}/out-b", "avro"]),
+            (3, [f"{base}/in", f"{base}/in/routed"]),
+            (4, [f"{base}/nowhere", f"{base}/out-c"]),
+            (5, [f"{base}/in"]),
+            (6, ["in", f"{base}/out-d"]),
+        ],
+        "request_id long, args array<string>",
+    )
+    launches = validate_launches(requests, landing)
+    status = {r.request_id: (r.status, r.out_format) for r in launches.collect()}
+    assert status == {
+        1: ("ok", "json"),
+        2: ("bad_format", None),
+        3: ("overlap", None),
+        4: ("missing_input", None),
+        5: ("bad_arg_count", None),
+        6: ("not_absolute", None),
+    }
+    routed = route_records(parse_feed(feed_table(spark, f"{gateway}/in"))).select("route", "source_path", *FIELDS)
+    routed = routed.withColumn("source_path", F.concat(F.lit("file://"), F.regexp_replace("source_path", "^file:", "")))
+    got = run_launches(spark, launches, routed, tempfile.mkdtemp(prefix="feedroute-results-"))
+    assert rows(got) == EXPECTED
+    assert {r.request_id for r in got.collect()} == {1}
+    assert not os.path.exists(f"{gateway}/out-b") and not os.path.exists(f"{gateway}/in/routed")
