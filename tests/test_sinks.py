@@ -173,3 +173,45 @@ def test_accepted_launches_run_and_rejected_ones_touch_nothing(spark, gateway):
     assert rows(got) == EXPECTED
     assert {r.request_id for r in got.collect()} == {1}
     assert not os.path.exists(f"{gateway}/out-b") and not os.path.exists(f"{gateway}/in/routed")
+
+
+def _made_up_folder(seed):
+    """A folder of made-up feed files with odd lines (quotes, blanks, tabs, short, long)."""
+    import random
+
+    rnd = random.Random(seed)
+    root = tempfile.mkdtemp(prefix="feedroute-prop-")
+    tags = ["USAGE", "TOPUP", "usage", "OTHER", "", "Type"]
+    notes = ["cell-1", '"a b"', '"q \\"x\\" r"', "x\ty", '""', "ñ🎉", ""]
+    for f in range(rnd.randint(3, 7)):
+        lines = []
+        for i in range(rnd.randint(0, 25)):
+            fields = [rnd.choice(tags), str(i), f"S{rnd.randint(0, 3)}", "t", f"{rnd.randint(0, 9)}.00", rnd.choice(notes)]
+            fields = fields[: rnd.choice([6, 6, 6, 4, 7])] + (["extra"] if rnd.random() < 0.1 else [])
+            line = " ".join(fields)
+            lines.append(line + ("\r" if rnd.random() < 0.1 else ""))
+            if rnd.random() < 0.1:
+                lines.append(line)
+        write(f"{root}/in/d{f % 2}/mobile{f:03d}.tsv", lines, 1_700_000_000 + 10 * f)
+    return root
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_stream_equals_batch_whatever_the_batch_size(spark, seed):
+    """Routed rows plus dropped rows equal the parsed input, and streaming with any
+    batch size delivers the same multiset as one batch run."""
+    from feedroute.operators.routing import route_records
+    from feedroute.sources.feed import feed_table, parse_feed
+
+    root = _made_up_folder(seed)
+    parsed = parse_feed(feed_table(spark, f"{root}/in"))
+    routed = route_records(parsed)
+    dropped = parsed.where(~F.col("Type").isin("USAGE", "TOPUP") | F.col("Type").isNull())
+    assert routed.count() + dropped.count() == parsed.count()
+    route_folder(spark, f"{root}/in", f"{root}/batch")
+    expected = rows(read_routes(spark, f"{root}/batch"))
+    assert expected == rows(routed)
+    for k in (1, 3):
+        ck = tempfile.mkdtemp(prefix="feedroute-ck-")
+        start_route_stream(spark, f"{root}/in", f"{root}/stream{k}", ck, files_per_batch=k).awaitTermination()
+        assert rows(read_routes(spark, f"{root}/stream{k}")) == expected
