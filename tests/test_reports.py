@@ -200,3 +200,89 @@ def test_lineage_store_upserts_without_duplicates(spark, sf001, tmp_path):
     assert runs.store_lineage(spark, sf001, table) == 1
     stored = read_table(spark, table)
     assert spark_bag(stored) == spark_bag(runs.lineage_from_checkpoint_logs(spark, sf001), stored.columns)
+
+
+def _parsed_read(folder):
+    landing, lines = _read_lines(folder)
+    out = []
+    for file_id, line_no, line in lines:
+        if file_id in landing and _is_read(landing[file_id]):
+            p = parse_line(line)
+            if p:
+                out.append((file_id, line_no, p))
+    return landing, out
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_profiles_match_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    landing, parsed = _parsed_read(folder)
+    def gw(f):
+        return landing[f].split("/in/", 1)[0]
+
+    tags = collections.defaultdict(lambda: [0, set()])
+    shapes = collections.defaultdict(lambda: [0, set()])
+    for file_id, _, (fields, count) in parsed:
+        if fields[0] not in ("USAGE", "TOPUP"):
+            tags[(gw(file_id), fields[0])][0] += 1
+            tags[(gw(file_id), fields[0])][1].add(file_id)
+        shapes[(gw(file_id), count)][0] += 1
+        shapes[(gw(file_id), count)][1].add(file_id)
+    assert spark_bag(feed.unmatched_tag_summary(spark, folder)) == collections.Counter(
+        {(*k, v[0], len(v[1])): 1 for k, v in tags.items()}
+    )
+    assert spark_bag(feed.lines_by_field_count(spark, folder)) == collections.Counter(
+        {(*k, v[0], len(v[1])): 1 for k, v in shapes.items()}
+    )
+
+
+def test_quantiles_within_rank_tolerance(spark, sf001):
+    landing, parsed = _parsed_read(sf001)
+    n = collections.Counter(f for f, _, _ in parsed)
+    per_gw = collections.defaultdict(list)
+    for f, p in landing.items():
+        if _is_read(p):
+            per_gw[p.split("/in/", 1)[0]].append(n.get(f, 0))
+    for r in feed.approx_lines_per_file_quantiles(spark, sf001).collect():
+        values = sorted(per_gw[r.gateway])
+        assert r.n_files == len(values)
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert any(abs(k - q * len(values)) <= 0.01 * len(values) + 1 for k in ranks)
+
+
+def test_validation_and_quarantine_match_python(spark, sf001):
+    landing, lines = _read_lines(sf001)
+    status, quarantined = collections.Counter(), collections.Counter()
+    for file_id, line_no, line in lines:
+        p = parse_line(line)
+        if p is None:
+            continue
+        raw = line[:-1] if line.endswith("\r") else line
+        s = "malformed" if p[1] != 6 else ("ok" if p[0][0] in ("USAGE", "TOPUP") else "unknown_type")
+        status[(file_id, line_no, s, raw)] += 1
+        if file_id in landing and _is_read(landing[file_id]):
+            if p[1] != 6:
+                quarantined[(file_id, line_no, "quarantine", *p[0], raw)] += 1
+            elif p[0][0] in ("USAGE", "TOPUP"):
+                quarantined[(file_id, line_no, p[0][0].lower(), *p[0], None)] += 1
+    assert spark_bag(feed.validate_records(spark, sf001)) == status
+    assert spark_bag(feed.route_with_quarantine(spark, sf001)) == quarantined
+
+
+def test_landing_volume_matches_python(spark, sf001):
+    con = duckdb.connect()
+    files_ = con.execute(f"SELECT file_id, path, size_bytes FROM '{sf001}/landing_files.parquet'").fetchall()
+    _, parsed = _parsed_read(sf001)
+    n = collections.Counter(f for f, _, _ in parsed)
+    agg = collections.defaultdict(lambda: [0, 0, 0, 0])
+    import datetime
+
+    for f, p, size in files_:
+        day = datetime.date.fromisoformat(p.split("/in/", 1)[1].split("/", 1)[0])
+        a = agg[(p.split("/in/", 1)[0], day)]
+        a[0] += 1
+        a[1] += _is_read(p)
+        a[2] += size
+        a[3] += n.get(f, 0) if _is_read(p) else 0
+    assert spark_bag(files.landing_volume_per_day(spark, sf001)) == collections.Counter({(*k, *v): 1 for k, v in agg.items()})
