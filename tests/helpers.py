@@ -60,3 +60,15 @@ def duckdb_bag(folder: str, sql: str, tables=("launch_requests", "landing_files"
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return bag(con.execute(sql).fetchall())
+
+
+def format_record(fields) -> str:
+    """Python twin of the canonical writer."""
+    out = []
+    for v in fields:
+        if v is None:
+            out.append("")
+            continue
+        t = v.strip(" \t\n\x0b\f\r")
+        out.append('"' + t.replace('"', '\\"') + '"' if (" " in t or '"' in t) else t)
+    return " ".join(out)

@@ -286,3 +286,134 @@ def test_landing_volume_matches_python(spark, sf001):
         a[2] += size
         a[3] += n.get(f, 0) if _is_read(p) else 0
     assert spark_bag(files.landing_volume_per_day(spark, sf001)) == collections.Counter({(*k, *v): 1 for k, v in agg.items()})
+
+
+def _lineage_pieces(folder):
+    from feedroute.plans.reference_sql import _LINEAGE_CTES
+
+    con = duckdb.connect()
+    for t in ("landing_files", "checkpoint_log", "output_listing", "delivered_lines"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    committed = con.execute(f"WITH {_LINEAGE_CTES} SELECT checkpoint, batch_id, output_path FROM committed").fetchall()
+    inputs = con.execute(f"WITH {_LINEAGE_CTES} SELECT checkpoint, batch_id, decoded, file_id FROM batch_input").fetchall()
+    sink = con.execute(
+        "SELECT DISTINCT checkpoint, CAST(replace(file_name, '.compact', '') AS BIGINT) FROM checkpoint_log WHERE log = '_spark_metadata'"
+    ).fetchall()
+    delivered = con.execute("SELECT path, line_no, line FROM delivered_lines").fetchall()
+    return committed, inputs, sink, delivered
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_reconcile_matches_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    committed, inputs, sink, delivered = _lineage_pieces(folder)
+    landing, routed = _routed(folder)
+    by_file = collections.defaultdict(list)
+    for file_id, _, route, *fields in routed:
+        by_file[(file_id, route)].append(tuple(fields))
+    lines_of = collections.defaultdict(list)
+    for path, _, line in delivered:
+        p = parse_line(line)
+        if p:
+            lines_of[path].append(p[0])
+    batch_in = {(c, b): (d, f) for c, b, d, f in inputs}
+    named = {}
+    for (c, b), (d, _) in batch_in.items():
+        if (c, b) in set(sink):
+            named[(c, b)] = c + "/" + d.rsplit("/", 1)[-1].replace("mobile", c.rsplit("/", 1)[-1])
+    top = collections.defaultdict(lambda: -1)
+    for (c, b), n in named.items():
+        top[(c, n)] = max(top[(c, n)], b)
+    outs = collections.defaultdict(set)
+    for c, b, o in committed:
+        outs[(c, b)].add(o)
+    expected_rows, counts = collections.Counter(), {}
+    for c, b in sink:
+        route = c.rsplit("/", 1)[-1]
+        file_id = batch_in.get((c, b), (None, None))[1]
+        exp = collections.Counter(by_file[(file_id, route)]) if file_id is not None else collections.Counter()
+        sources = set(outs[(c, b)])
+        if (c, b) in named and top[(c, named[(c, b)])] == b:
+            sources.add(named[(c, b)])
+        got = collections.Counter(rec for s in sources for rec in lines_of[s])
+        for rec in set(exp) | set(got):
+            d = exp[rec] - got[rec]
+            if d:
+                expected_rows[(c, b, *rec, "missing" if d > 0 else "surplus", abs(d))] += 1
+        e, g = sum(exp.values()), sum(got.values())
+        counts[(c, b)] = (file_id, e, g, "balanced" if e == g else ("short" if g < e else "over"))
+    assert spark_bag(runs.reconcile_outputs(spark, folder)) == expected_rows
+    got_counts = {(r.checkpoint, r.batch_id): (r.file_id, r.expected, r.delivered, r.status) for r in runs.batch_delivery_counts(spark, folder).collect()}
+    assert got_counts == counts
+
+
+def test_complete_output_naming_matches_python(spark, sf001):
+    committed, inputs, _, delivered = _lineage_pieces(sf001)
+    listing = {r[0] for r in duckdb.sql(f"SELECT path FROM '{sf001}/output_listing.parquet'").fetchall()}
+    lines_of = collections.defaultdict(list)
+    for path, line_no, line in sorted(delivered):
+        lines_of[path].append(line)
+    batch_in = {(c, b): d for c, b, d, _ in inputs}
+    outs = collections.defaultdict(list)
+    for c, b, o in committed:
+        if (c, b) in batch_in:
+            outs[(c, b)].append(o)
+    winners = {}
+    for (c, b) in outs:
+        name = c + "/" + batch_in[(c, b)].rsplit("/", 1)[-1].replace("mobile", c.rsplit("/", 1)[-1])
+        if name not in winners or winners[name][1] < b:
+            winners[name] = (c, b)
+    expected = collections.Counter()
+    for name, (c, b) in winners.items():
+        content = []
+        for i, o in enumerate(sorted(outs[(c, b)])):
+            if o in listing:
+                content += lines_of[o]
+            elif i == 0 and name in listing:
+                content += lines_of[name]
+        for n, line in enumerate(content, 1):
+            expected[(name, n, line)] += 1
+    assert spark_bag(runs.complete_output_naming(spark, sf001)) == expected
+
+
+def test_output_format_violations_match_python(spark, odd):
+    from tests.helpers import format_record
+
+    expected = collections.Counter()
+    for path, line_no, line in duckdb.sql(f"SELECT path, line_no, line FROM '{odd}/delivered_lines.parquet'").fetchall():
+        p = parse_line(line) or ((None,) * 6, 1)
+        folder = path.rsplit("/", 2)[-2]
+        if p[1] != 6:
+            problem = "malformed"
+        elif (folder == "usage" and p[0][0] != "USAGE") or (folder == "topup" and p[0][0] != "TOPUP"):
+            problem = "wrong_route"
+        elif line != format_record(p[0]):
+            problem = "not_canonical"
+        else:
+            continue
+        expected[(path, line_no, problem)] += 1
+    assert spark_bag(runs.output_format_violations(spark, odd)) == expected
+
+
+def test_output_format_violations_on_made_up_lines(spark):
+    from feedroute.operators.delivery import output_format_violations
+
+    # Made-up delivered lines, one per kind of problem.
+    rows = [
+        ("file:///g/out/usage/a.tsv", 1, "USAGE 1 a b c d"),
+        ("file:///g/out/usage/a.tsv", 2, "USAGE 2 a b c"),
+        ("file:///g/out/usage/a.tsv", 3, "TOPUP 3 a b c d"),
+        ("file:///g/out/usage/a.tsv", 4, 'USAGE 4 "a" b c d'),
+        ("file:///g/out/topup/b.tsv", 1, 'TOPUP 5 "x y" b c "say \\"hi\\""'),
+        ("file:///g/out/topup/b.tsv", 2, " TOPUP 6 a b c"),
+        ("file:///g/out/topup/b.tsv", 3, ""),
+    ]
+    df = spark.createDataFrame(rows, "path string, line_no long, line string")
+    got = {(r.path[-5:], r.line_no): r.problem for r in output_format_violations(df).collect()}
+    assert got == {
+        ("a.tsv", 2): "malformed",
+        ("a.tsv", 3): "wrong_route",
+        ("a.tsv", 4): "not_canonical",
+        ("b.tsv", 2): "wrong_route",
+        ("b.tsv", 3): "malformed",
+    }
