@@ -215,3 +215,15 @@ def test_stream_equals_batch_whatever_the_batch_size(spark, seed):
         ck = tempfile.mkdtemp(prefix="feedroute-ck-")
         start_route_stream(spark, f"{root}/in", f"{root}/stream{k}", ck, files_per_batch=k).awaitTermination()
         assert rows(read_routes(spark, f"{root}/stream{k}")) == expected
+
+
+def test_one_stream_serves_many_gateways(spark):
+    root = tempfile.mkdtemp(prefix="feedroute-many-")
+    write(f"{root}/g1/in/d/mobile1.tsv", ["USAGE 1 a t 1 x", "TOPUP 2 a t 1 x"], 1_700_000_000)
+    write(f"{root}/g2/in/d/mobile2.tsv", ["USAGE 3 b t 1 y"], 1_700_000_010)
+    write(f"{root}/g3/in/d/mobile3.tsv", ["OTHER 4 c t 1 z"], 1_700_000_020)
+    ck = tempfile.mkdtemp(prefix="feedroute-ck-")
+    start_route_stream(spark, f"{root}/*/in", "{gateway}/out", ck, files_per_batch=2).awaitTermination()
+    assert rows(read_routes(spark, f"{root}/g1/out")) == [("topup", "TOPUP", "2", "a", "t", "1", "x"), ("usage", "USAGE", "1", "a", "t", "1", "x")]
+    assert rows(read_routes(spark, f"{root}/g2/out")) == [("usage", "USAGE", "3", "b", "t", "1", "y")]
+    assert not os.path.exists(f"{root}/g3/out")
