@@ -227,3 +227,36 @@ def test_one_stream_serves_many_gateways(spark):
     assert rows(read_routes(spark, f"{root}/g1/out")) == [("topup", "TOPUP", "2", "a", "t", "1", "x"), ("usage", "USAGE", "1", "a", "t", "1", "x")]
     assert rows(read_routes(spark, f"{root}/g2/out")) == [("usage", "USAGE", "3", "b", "t", "1", "y")]
     assert not os.path.exists(f"{root}/g3/out")
+
+
+def test_golden_named_files(spark):
+    """One made-up input file gives usage/usage001.tsv (lines 1, 4, 5) and topup/topup001.tsv (line 2)."""
+    root = tempfile.mkdtemp(prefix="feedroute-golden-")
+    lines = [
+        "USAGE 1 u7 2024-01-01 12.50 a",
+        "TOPUP 2 u7 2024-01-01 20.00 b",
+        "OTHER 3 u8 2024-01-02 0.00 c",
+        "USAGE 4 u8 2024-01-02 3.25 d",
+        "USAGE 4 u8 2024-01-02 3.25 d",
+    ]
+    write(f"{root}/gw/in/mobile001.tsv", lines, 1_700_000_000)
+    ck = tempfile.mkdtemp(prefix="feedroute-ck-")
+    start_named_stream(spark, f"{root}/gw/in", f"{ck}/manifests", ck).awaitTermination()
+    assert open(f"{root}/gw/out/usage/usage001.tsv").read().splitlines() == [lines[0], lines[3], lines[4]]
+    assert open(f"{root}/gw/out/topup/topup001.tsv").read().splitlines() == [lines[1]]
+
+
+def test_sql_view_over_a_stream(spark):
+    """The parameterised view query also derives a stream from a stream."""
+    from feedroute.operators.routing import query_view
+    from feedroute.sources.feed import feed_stream, parse_feed
+
+    root = tempfile.mkdtemp(prefix="feedroute-view-")
+    write(f"{root}/in/a.tsv", ["TOPUP 1 a b c d", "USAGE 2 a b c d", "topup 3 a b c d"], 1_700_000_000)
+    stream = parse_feed(feed_stream(spark, f"{root}/in"))
+    topups = query_view(spark, stream, "feed_stream_view", "SELECT C2 FROM feed_stream_view WHERE Type = :tag", tag="TOPUP")
+    assert topups.isStreaming
+    seen = []
+    q = topups.writeStream.foreachBatch(lambda df, _: seen.extend(r.C2 for r in df.collect())).trigger(availableNow=True)
+    q.option("checkpointLocation", tempfile.mkdtemp(prefix="feedroute-ck-")).start().awaitTermination()
+    assert seen == ["1"]
