@@ -26,13 +26,6 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def delete(spark: SparkSession, path: str) -> None:
-    """Remove a path this library created in the same run (recursive)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[str]:
     """Full paths of the data files under a folder (not directories)."""
     fs, p = _fs(spark, path)

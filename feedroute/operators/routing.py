@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedroute import FIELDS
 
 DEFAULT_ROUTES: tuple[tuple[str, str], ...] = (("usage", "USAGE"), ("topup", "TOPUP"))
 KNOWN_TAGS = tuple(tag for _, tag in DEFAULT_ROUTES)
@@ -85,8 +84,3 @@ def query_view(spark: SparkSession, df: DataFrame, view: str, sql: str, **params
     """
     df.createOrReplaceTempView(view)
     return spark.sql(sql, args=params)
-
-
-def record_select(df: DataFrame, *prefix: str) -> DataFrame:
-    """``prefix`` columns followed by the six record fields."""
-    return df.select(*prefix, *FIELDS)
