@@ -7,6 +7,8 @@ session's Hadoop configuration.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -26,24 +28,34 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[str]:
-    """Full paths of the data files under a folder (not directories)."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    it = fs.listFiles(p, recursive)
-    out = []
-    while it.hasNext():
-        out.append(it.next().getPath().toString())
-    return out
+def _joined(spark: SparkSession, java_array) -> list[str]:
+    """A Java array as a Python list in one gateway call (joined on the JVM side)."""
+    text = spark.sparkContext._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(java_array).mkString("\n")
+    return [t for t in str(text).split("\n") if t] if text else []
+
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Decoded paths of the data files under a folder, at any depth.
 
-def list_dir(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly inside a folder."""
+    Listed by Spark's file index (hidden ``_x`` and ``.x`` entries skipped, large
+    folders listed by a distributed job) and handed over in one call.
+    """
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
-    return [st.getPath().getName() for st in fs.listStatus(p)]
+    reader = spark._jsparkSession.read().format("text").option("recursiveFileLookup", "true")
+    return [unquote(f) for f in _joined(spark, reader.load(path).inputFiles())]
+
+
+def list_glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Decoded paths of the files matching a glob (e.g. ``<folder>/*.commit``)."""
+    reader = spark._jsparkSession.read().format("text")
+    try:
+        return [unquote(f) for f in _joined(spark, reader.load(pattern).inputFiles())]
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return []
+        raise
 
 
 def move(spark: SparkSession, src: str, dst: str) -> None:
