@@ -260,3 +260,14 @@ def test_sql_view_over_a_stream(spark):
     q = topups.writeStream.foreachBatch(lambda df, _: seen.extend(r.C2 for r in df.collect())).trigger(availableNow=True)
     q.option("checkpointLocation", tempfile.mkdtemp(prefix="feedroute-ck-")).start().awaitTermination()
     assert seen == ["1"]
+
+
+def test_batch_naming_equals_stream_naming(spark, gateway):
+    from feedroute.plans.jobs import name_folder
+
+    ck = tempfile.mkdtemp(prefix="feedroute-ck-")
+    batch = rows(name_folder(spark, f"{gateway}/in", f"{ck}/batch-manifests"), ("target_path", "line_no", *FIELDS))
+    start_named_stream(spark, f"{gateway}/in", f"{ck}/stream-manifests", ck).awaitTermination()
+    stream = rows(read_named(spark, f"{ck}/stream-manifests"), ("target_path", "line_no", *FIELDS))
+    assert batch == stream
+    assert {t.rsplit("/out/", 1)[1] for t, *_ in batch} == {"usage/usage001.tsv", "topup/topup001.tsv", "usage/usage002.tsv", "topup/old.tsv"}
