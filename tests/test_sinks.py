@@ -271,3 +271,17 @@ def test_batch_naming_equals_stream_naming(spark, gateway):
     stream = rows(read_named(spark, f"{ck}/stream-manifests"), ("target_path", "line_no", *FIELDS))
     assert batch == stream
     assert {t.rsplit("/out/", 1)[1] for t, *_ in batch} == {"usage/usage001.tsv", "topup/topup001.tsv", "usage/usage002.tsv", "topup/old.tsv"}
+
+
+def test_running_stream_picks_up_files_that_land_later(spark, gateway):
+    ck = tempfile.mkdtemp(prefix="feedroute-ck-")
+    q = start_route_stream(spark, f"{gateway}/in", f"{gateway}/out", ck, trigger="1 second")
+    try:
+        q.processAllAvailable()
+        assert rows(read_routes(spark, f"{gateway}/out")) == EXPECTED
+        write(f"{gateway}/in/d9/mobile009.tsv", ["TOPUP 10 late t 1 z"], 1_400_000_000)
+        q.processAllAvailable()
+        assert q.isActive
+        assert ("topup", "TOPUP", "10", "late", "t", "1", "z") in rows(read_routes(spark, f"{gateway}/out"))
+    finally:
+        q.stop()
