@@ -285,3 +285,16 @@ def test_running_stream_picks_up_files_that_land_later(spark, gateway):
         assert ("topup", "TOPUP", "10", "late", "t", "1", "z") in rows(read_routes(spark, f"{gateway}/out"))
     finally:
         q.stop()
+
+
+def test_stream_overwrite_resets_outputs_and_progress(spark, gateway):
+    ck = tempfile.mkdtemp(prefix="feedroute-ck-")
+    start_route_stream(spark, f"{gateway}/in", f"{gateway}/out", ck).awaitTermination()
+    os.remove(f"{gateway}/in/d1/old.tsv")
+    start_route_stream(spark, f"{gateway}/in", f"{gateway}/out", ck, mode="overwrite").awaitTermination()
+    assert rows(read_routes(spark, f"{gateway}/out")) == [r for r in EXPECTED if r[2] != "7"]
+    start_route_stream(spark, f"{gateway}/in", f"{gateway}/out", ck).awaitTermination()
+    assert rows(read_routes(spark, f"{gateway}/out")) == [r for r in EXPECTED if r[2] != "7"]
+    with pytest.raises(ValueError):
+        start_route_stream(spark, f"{gateway}/in", f"{gateway}/in/x", ck, mode="overwrite")
+    assert open(f"{gateway}/out/keep.txt").read() == "untouched\n"
