@@ -298,3 +298,23 @@ def test_stream_overwrite_resets_outputs_and_progress(spark, gateway):
     with pytest.raises(ValueError):
         start_route_stream(spark, f"{gateway}/in", f"{gateway}/in/x", ck, mode="overwrite")
     assert open(f"{gateway}/out/keep.txt").read() == "untouched\n"
+
+
+def test_named_files_keep_line_order_when_input_is_split(spark):
+    root = tempfile.mkdtemp(prefix="feedroute-split-")
+    lines = [f"{'USAGE' if i % 3 else 'TOPUP'} {i} s t 1.00 note-{i:04d}" for i in range(400)]
+    write(f"{root}/gw/in/mobile007.tsv", lines, 1_700_000_000)
+    write(f"{root}/gw/in/mobile008.tsv", lines[:50], 1_700_000_100)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        ck = tempfile.mkdtemp(prefix="feedroute-ck-")
+        start_named_stream(spark, f"{root}/gw/in", f"{ck}/m", ck, files_per_batch=2, newest_first=False).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert open(f"{root}/gw/out/usage/usage007.tsv").read().splitlines() == [x for x in lines if x.startswith("USAGE")]
+    assert open(f"{root}/gw/out/topup/topup007.tsv").read().splitlines() == [x for x in lines if x.startswith("TOPUP")]
+    assert open(f"{root}/gw/out/usage/usage008.tsv").read().splitlines() == [x for x in lines[:50] if x.startswith("USAGE")]
+    got = sorted((r.target_path.rsplit("/", 1)[1], r.line_no, r.C2) for r in read_named(spark, f"{ck}/m").collect())
+    expected_usage = [str(i) for i in range(400) if i % 3]
+    assert [c for name, _, c in got if name == "usage007.tsv"] == expected_usage
