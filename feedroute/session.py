@@ -7,7 +7,6 @@ A local default is set only when the session has none (as in tests).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -45,8 +44,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run of a job."""
+    from feedroute import fs
+
     root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    fs.mkdirs(spark, path)
     return path
