@@ -226,7 +226,7 @@ def test_one_stream_serves_many_gateways(spark):
     start_route_stream(spark, f"{root}/*/in", "{gateway}/out", ck, files_per_batch=2).awaitTermination()
     assert rows(read_routes(spark, f"{root}/g1/out")) == [("topup", "TOPUP", "2", "a", "t", "1", "x"), ("usage", "USAGE", "1", "a", "t", "1", "x")]
     assert rows(read_routes(spark, f"{root}/g2/out")) == [("usage", "USAGE", "3", "b", "t", "1", "y")]
-    assert not os.path.exists(f"{root}/g3/out")
+    assert rows(read_routes(spark, f"{root}/g3/out")) == []
 
 
 def test_golden_named_files(spark):
