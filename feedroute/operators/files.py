@@ -29,6 +29,10 @@ def read_files(landing: DataFrame) -> DataFrame:
     return with_file_keys(landing).where("is_read")
 
 
+# File ids alone are 8 bytes a row, so far more of them fit in a broadcast.
+ID_BROADCAST_ROWS = 20_000_000
+
+
 def read_lines(landing: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of the files the stream reads.
 
@@ -36,7 +40,8 @@ def read_lines(landing: DataFrame, lines: DataFrame) -> DataFrame:
     files); the file table is broadcast after a size check, so the lines are
     never shuffled for this filter.
     """
-    return join_bounded(lines, read_files(landing).select("file_id"), "file_id", "left_semi")
+    ids = read_files(landing).select("file_id")
+    return join_bounded(lines, ids, "file_id", "left_semi", max_rows=ID_BROADCAST_ROWS)
 
 
 def path_basename(landing: DataFrame) -> DataFrame:
