@@ -318,3 +318,22 @@ def test_named_files_keep_line_order_when_input_is_split(spark):
     got = sorted((r.target_path.rsplit("/", 1)[1], r.line_no, r.C2) for r in read_named(spark, f"{ck}/m").collect())
     expected_usage = [str(i) for i in range(400) if i % 3]
     assert [c for name, _, c in got if name == "usage007.tsv"] == expected_usage
+
+
+def test_lineage_from_a_live_checkpoint(spark, gateway):
+    """The lineage operators read a running query's own logs as well as a log table."""
+    from feedroute.operators.lineage import committed_outputs, lineage_join, logged_inputs, manifest_entries
+    from feedroute.sources.logs import read_stream_log
+    from feedroute.streaming.router import start_partitioned_stream
+
+    ck = tempfile.mkdtemp(prefix="feedroute-ck-")
+    out = f"{gateway}/out-part"
+    start_partitioned_stream(spark, f"{gateway}/in", out, ck, files_per_batch=1).awaitTermination()
+    log = read_stream_log(spark, ck, "sources/0", "run").unionByName(read_stream_log(spark, out, "_spark_metadata", "run"))
+    entries = manifest_entries(log)
+    landing = spark.createDataFrame([("x", 0)], "path string, file_id long")
+    pairs = lineage_join(committed_outputs(entries), logged_inputs(entries, landing)).collect()
+    sources = {p.source_file for p in pairs}
+    assert sources == {"mobile001.tsv", "mobile002.tsv", "old.tsv"}
+    assert all(p.output_file.startswith("part-") for p in pairs)
+    assert len({p.batch_id for p in pairs}) == 3
