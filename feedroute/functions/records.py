@@ -13,8 +13,9 @@ permissive CSV read with a space delimiter:
 * the first six fields are the record; missing ones are null, extra ones dropped,
   and ``field_count`` keeps the true count so malformed lines can be flagged.
 
-Everything stays inside the JVM (regular expressions and higher-order array
-functions), so parsing runs in whole-stage code generation with no Python worker.
+Everything stays inside the JVM (two regular-expression passes and positional
+array access), so parsing runs in whole-stage code generation with no Python
+worker.
 """
 
 from __future__ import annotations
@@ -39,24 +40,32 @@ def strip_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-def split_fields(line: Column) -> Column:
-    """array<string> of every field of a line (carriage return already removed)."""
+def field_arrays(line: Column) -> tuple[Column, Column]:
+    """Two aligned arrays over every field of a line (carriage return already
+    removed): the quoted form (with its quotes, empty when the field is not
+    quoted) and the plain form (empty when it is quoted). Their size is the
+    field count."""
     padded = F.concat(line, F.lit(" "))
-    quoted = F.regexp_extract_all(padded, F.lit(_FIELD_PATTERN), 1)
-    plain = F.regexp_extract_all(padded, F.lit(_FIELD_PATTERN), 2)
-    return F.zip_with(
-        quoted,
-        plain,
-        lambda q, p: F.nullif(
-            F.when(q != "", F.replace(q.substr(F.lit(2), F.length(q) - 2), F.lit('\\"'), F.lit('"'))).otherwise(p),
-            F.lit(""),
-        ),
+    return (
+        F.regexp_extract_all(padded, F.lit(_FIELD_PATTERN), 1),
+        F.regexp_extract_all(padded, F.lit(_FIELD_PATTERN), 2),
     )
 
 
-def record_columns(fields: Column) -> list[Column]:
-    """The six record columns taken from a field array (null when missing)."""
-    return [F.get(fields, i).alias(name) for i, name in enumerate(FIELDS)]
+def field_value(quoted: Column, plain: Column, i: int) -> Column:
+    """Field ``i`` (0-based) of a line: unquoted and unescaped, null when empty or missing."""
+    q, p = F.get(quoted, i), F.get(plain, i)
+    unquoted = F.replace(q.substr(F.lit(2), F.length(q) - 2), F.lit('\\"'), F.lit('"'))
+    return F.nullif(F.when(q != "", unquoted).otherwise(p), F.lit(""))
+
+
+def record_columns(quoted: Column, plain: Column) -> list[Column]:
+    """The six record columns of a line's field arrays (null when missing).
+
+    Fields are taken by position, so the work per line does not grow with
+    fields beyond the sixth and every expression stays in generated code.
+    """
+    return [field_value(quoted, plain, i).alias(name) for i, name in enumerate(FIELDS)]
 
 
 _TRIM = r"^\s+|\s+$"

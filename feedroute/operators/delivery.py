@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedroute import FIELDS
 from feedroute.functions import paths as P
-from feedroute.functions.records import split_fields, strip_cr, write_record, record_columns
+from feedroute.functions.records import field_arrays, record_columns, strip_cr, write_record
 from feedroute.operators.joins import join_bounded
 from feedroute.operators.lineage import batch_inputs, route_of_checkpoint, sink_log_batches
 from feedroute.operators.ordinal import line_block, ordinal
@@ -206,9 +206,9 @@ def output_format_violations(delivered: DataFrame, routes=(("usage", "USAGE"), (
     """Delivered lines with a problem, the first that applies: malformed (not six
     fields), wrong_route (tag does not fit the route folder), not_canonical (the
     line is not how the writer prints its parsed fields)."""
-    text = strip_cr(F.col("line"))
-    df = delivered.select("path", "line_no", "line", split_fields(text).alias("__f"))
-    df = df.select("path", "line_no", "line", F.size("__f").alias("field_count"), *record_columns(F.col("__f")))
+    quoted, plain = field_arrays(strip_cr(F.col("line")))
+    df = delivered.select("path", "line_no", "line", quoted.alias("__q"), plain.alias("__p"))
+    df = df.select("path", "line_no", "line", F.size("__q").alias("field_count"), *record_columns(F.col("__q"), F.col("__p")))
     folder = P.basename(P.parent(F.col("path")))
     wrong = F.lit(False)
     for route, tag in routes:

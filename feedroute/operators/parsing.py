@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedroute.functions.records import record_columns, split_fields, strip_cr
+from feedroute.functions.records import field_arrays, record_columns, strip_cr
 
 
 def parse_lines(lines: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
@@ -20,12 +20,13 @@ def parse_lines(lines: DataFrame, line: str = "line", keep: list[str] | None = N
     """
     keep = [c for c in lines.columns if c != line] if keep is None else keep
     text = strip_cr(F.col(line))
-    parsed = lines.where(text != "").select(*keep, split_fields(text).alias("__fields"))
+    quoted, plain = field_arrays(text)
+    parsed = lines.where(text != "").select(*keep, quoted.alias("__q"), plain.alias("__p"))
     return parsed.select(
         *keep,
-        *record_columns(F.col("__fields")),
-        F.size("__fields").cast("int").alias("field_count"),
-        (F.size("__fields") != 6).alias("malformed"),
+        *record_columns(F.col("__q"), F.col("__p")),
+        F.size("__q").cast("int").alias("field_count"),
+        (F.size("__q") != 6).alias("malformed"),
     )
 
 
@@ -33,11 +34,12 @@ def parse_with_raw(lines: DataFrame, line: str = "line", keep: list[str] | None
     """Like ``parse_lines`` but also keeps ``raw_line``: the line without its carriage return."""
     keep = [c for c in lines.columns if c != line] if keep is None else keep
     text = strip_cr(F.col(line))
-    parsed = lines.where(text != "").select(*keep, text.alias("raw_line"), split_fields(text).alias("__fields"))
+    quoted, plain = field_arrays(text)
+    parsed = lines.where(text != "").select(*keep, text.alias("raw_line"), quoted.alias("__q"), plain.alias("__p"))
     return parsed.select(
         *keep,
-        *record_columns(F.col("__fields")),
-        F.size("__fields").cast("int").alias("field_count"),
-        (F.size("__fields") != 6).alias("malformed"),
+        *record_columns(F.col("__q"), F.col("__p")),
+        F.size("__q").cast("int").alias("field_count"),
+        (F.size("__q") != 6).alias("malformed"),
         "raw_line",
     )
