@@ -7,12 +7,28 @@ after dropping one trailing carriage return) give no record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedroute.functions.records import field_arrays, record_columns, strip_cr
 
 
+def _once(quoted: Column, plain: Column, *extra: Column) -> Column:
+    """The record columns, field_count and malformed, emitted by a one-row generator.
+
+    Filters on the parsed columns (a route's tag) cannot be pushed below a
+    generator, so the regular expressions run once per line instead of being
+    copied into every filter and branch that reads a field.
+    """
+    record = F.struct(
+        *record_columns(quoted, plain),
+        F.size(quoted).cast("int").alias("field_count"),
+        (F.size(quoted) != 6).alias("malformed"),
+        *extra,
+    )
+    return F.inline(F.array(record))
+
+
 def parse_lines(lines: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
     """One record per non-blank line: ``keep`` columns, six fields, field_count, malformed.
 
@@ -22,12 +38,7 @@ def parse_lines(lines: DataFrame, line: str = "line", keep: list[str] | None = N
     text = strip_cr(F.col(line))
     quoted, plain = field_arrays(text)
     parsed = lines.where(text != "").select(*keep, quoted.alias("__q"), plain.alias("__p"))
-    return parsed.select(
-        *keep,
-        *record_columns(F.col("__q"), F.col("__p")),
-        F.size("__q").cast("int").alias("field_count"),
-        (F.size("__q") != 6).alias("malformed"),
-    )
+    return parsed.select(*keep, _once(F.col("__q"), F.col("__p")))
 
 
 def parse_with_raw(lines: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
@@ -36,10 +47,4 @@ def parse_with_raw(lines: DataFrame, line: str = "line", keep: list[str] | None
     text = strip_cr(F.col(line))
     quoted, plain = field_arrays(text)
     parsed = lines.where(text != "").select(*keep, text.alias("raw_line"), quoted.alias("__q"), plain.alias("__p"))
-    return parsed.select(
-        *keep,
-        *record_columns(F.col("__q"), F.col("__p")),
-        F.size("__q").cast("int").alias("field_count"),
-        (F.size("__q") != 6).alias("malformed"),
-        "raw_line",
-    )
+    return parsed.select(*keep, _once(F.col("__q"), F.col("__p"), F.col("raw_line")))
