@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from feedroute import FIELDS
 from feedroute.functions import paths as P
-from feedroute.functions.records import field_arrays, record_columns, strip_cr, write_record
+from feedroute.functions.records import field_arrays, strip_cr, write_record
 from feedroute.operators.joins import join_bounded
 from feedroute.operators.lineage import batch_inputs, route_of_checkpoint, sink_log_batches
 from feedroute.operators.ordinal import line_block, ordinal
-from feedroute.operators.parsing import parse_lines
+from feedroute.operators.parsing import parse_lines, parsed_record
 
 
 def with_folder(df: DataFrame, path: str = "path") -> DataFrame:
@@ -208,7 +208,7 @@ def output_format_violations(delivered: DataFrame, routes=(("usage", "USAGE"), (
     line is not how the writer prints its parsed fields)."""
     quoted, plain = field_arrays(strip_cr(F.col("line")))
     df = delivered.select("path", "line_no", "line", quoted.alias("__q"), plain.alias("__p"))
-    df = df.select("path", "line_no", "line", F.size("__q").alias("field_count"), *record_columns(F.col("__q"), F.col("__p")))
+    df = df.select("path", "line_no", "line", parsed_record(F.col("__q"), F.col("__p")))
     folder = P.basename(P.parent(F.col("path")))
     wrong = F.lit(False)
     for route, tag in routes:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedroute.functions.records import field_arrays, record_columns, strip_cr
 
 
-def _once(quoted: Column, plain: Column, *extra: Column) -> Column:
+def parsed_record(quoted: Column, plain: Column, *extra: Column) -> Column:
     """The record columns, field_count and malformed, emitted by a one-row generator.
 
     Filters on the parsed columns (a route's tag) cannot be pushed below a
@@ -38,7 +38,7 @@ def parse_lines(lines: DataFrame, line: str = "line", keep: list[str] | None = N
     text = strip_cr(F.col(line))
     quoted, plain = field_arrays(text)
     parsed = lines.where(text != "").select(*keep, quoted.alias("__q"), plain.alias("__p"))
-    return parsed.select(*keep, _once(F.col("__q"), F.col("__p")))
+    return parsed.select(*keep, parsed_record(F.col("__q"), F.col("__p")))
 
 
 def parse_with_raw(lines: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
@@ -47,4 +47,4 @@ def parse_with_raw(lines: DataFrame, line: str = "line", keep: list[str] | None
     text = strip_cr(F.col(line))
     quoted, plain = field_arrays(text)
     parsed = lines.where(text != "").select(*keep, text.alias("raw_line"), quoted.alias("__q"), plain.alias("__p"))
-    return parsed.select(*keep, _once(F.col("__q"), F.col("__p"), F.col("raw_line")))
+    return parsed.select(*keep, parsed_record(F.col("__q"), F.col("__p"), F.col("raw_line")))
