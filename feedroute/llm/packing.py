@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedroute.llm.tokens import Encoder
+from feedroute.llm.tokens import encoder
 
 LENGTH = 4096
 # Sequences that a partition keeps open at a time.
@@ -86,7 +86,7 @@ def pack_documents(
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = Encoder(tokenizer), struct.pack("<I", end_id)
+        encode, end = encoder(tokenizer), struct.pack("<I", end_id)
         texts = ((i, encode(t.as_py()) + end) for b in batches for i, t in zip(b.column(0).to_pylist(), b.column(1)))
         sequence, rows = TaskContext.get().partitionId() << 40, []
         types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]

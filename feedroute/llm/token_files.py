@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedroute.llm.tokens import Encoder
+from feedroute.llm.tokens import encoder
 
 MAGIC = b"TOKREC"
 BATCH_BYTES = 8 << 20
@@ -76,7 +76,7 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(tokenizer)
+        encode = encoder(tokenizer)
         end, width = struct.pack("<I", end_id), 2 if max(end_id, encode.tokenizer.get_vocab_size()) <= 1 << 16 else 4
         task = TaskContext.get()
         store, root = opened(folder)

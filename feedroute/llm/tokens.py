@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
@@ -17,7 +18,7 @@ class Encoder:
     Both byte-level tokenizers, which join a space to the word after it, and those that
     drop white space never merge across the gap before a word. So each distinct word is
     encoded once, and a text is put together from its words. Texts in which that doesn't
-    hold (spaces beside other white space, special tokens written out) are encoded whole.
+    hold (longer runs of white space, special tokens written out) are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -26,10 +27,10 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
-        self.gap = "" if ids("a b") == ids("a") + ids("b") else " "
+        self.joins = ids("a b") != ids("a") + ids("b")
         specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         mark = re.match(r"[^\w\s]*", os.path.commonprefix(specials))[0] if specials else None
-        self.whole = re.compile("|".join([r" \s| \Z"] * bool(self.gap) + ([re.escape(mark)] if specials else [])) or r"(?!)")
+        self.whole = re.compile("|".join([r"\s{3}|\s\s\Z|\0"] * self.joins + ([re.escape(mark)] if specials else [])) or r"(?!)")
         self.known: dict[str, bytes] = {}
 
     def learn(self, words: set[str]) -> None:
@@ -45,11 +46,18 @@ class Encoder:
             return b""
         if self.whole.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = text.split(" ")
-        if self.gap:
-            words[1:] = text.replace(" ", "\0 ").split("\0")[1:] if "\0" not in text else [" " + w for w in words[1:]]
+        if self.joins:
+            words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+        else:
+            words = text.replace("\n", " ").split(" ")
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
             self.learn(set(words))
             return b"".join(map(self.known.__getitem__, words))
+
+
+@lru_cache(1)
+def encoder(path: str) -> Encoder:
+    """The worker's encoder, which keeps its words from task to task."""
+    return Encoder(path)
