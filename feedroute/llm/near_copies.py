@@ -36,23 +36,27 @@ BLOCK = 1000
 SLICE_WORDS = 150_000
 
 
-def shingle_weights(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of texts laid end to end as word hashes: text number, hash and count of each
-    distinct shingle, ordered by text. Texts of fewer than five words have none."""
+def shingles(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of texts laid end to end as word hashes: text number, place and hash of each run of
+    five words within a text."""
     text = np.repeat(np.arange(len(lengths)), lengths)
-    n = len(words) - SHINGLE + 1
-    if n <= 0:
-        return (np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64))
+    n = max(0, len(words) - SHINGLE + 1)
     words = words.view(np.uint64)
     h = words[:n].copy()
-    for k in range(1, SHINGLE):
+    for k in range(1, SHINGLE if n else 0):
         h *= np.uint64(0x9E3779B97F4A7C15)
         h ^= h >> np.uint64(29)
         h += words[k : n + k]
     h *= np.uint64(0xBF58476D1CE4E5B9)
     h ^= h >> np.uint64(32)
-    whole = text[:n] == text[SHINGLE - 1 :]
-    h, text = h[whole], text[:n][whole]
+    whole = np.flatnonzero(text[:n] == text[len(text) - n :])
+    return text[whole], whole, h[whole]
+
+
+def shingle_weights(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, hash and count of each distinct shingle, ordered by text. Texts of fewer
+    than five words have none."""
+    text, _, h = shingles(words, lengths)
     order = np.argsort((text.astype(np.uint64) << np.uint64(44)) | (h >> np.uint64(20)))
     h, text = h[order], text[order]
     first = np.flatnonzero(np.r_[True, (h[1:] != h[:-1]) | (text[1:] != text[:-1])][: len(h)])

@@ -12,6 +12,7 @@ from feedroute.llm.near_copies import near_copy_groups
 from feedroute.llm.near_vectors import near_vector_groups
 from feedroute.llm.packing import pack_documents
 from feedroute.llm.page_text import main_text
+from feedroute.llm.passages import without_repeats
 from feedroute.llm.pseudonyms import pseudonymise
 from feedroute.llm.secrets import BASE_RULES, secret_spans
 from feedroute.llm.tables import corpus
@@ -38,6 +39,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_copy_groups(corpus(spark, folder, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without passages that stand elsewhere already."""
+    return without_repeats(corpus(spark, folder, "documents"))
+
+
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents with personal data replaced, with what was replaced."""
     return pseudonymise(corpus(spark, folder, "documents"), os.environ.get(KEY_VARIABLE, DEFAULT_KEY))

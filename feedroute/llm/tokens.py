@@ -10,6 +10,8 @@ import numpy as np
 
 # Words kept with their ids in each Python worker before it starts afresh.
 MOST_WORDS = 1_000_000
+# Words encoded in one string.
+RUN = 200
 
 
 class Encoder:
@@ -38,7 +40,17 @@ class Encoder:
         if len(self.known) + len(new) > MOST_WORDS:
             self.known.clear()
             new = list(words)
-        for word, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        # most words follow a space: runs of them are encoded at once and cut at the words' ends
+        gap = "" if self.joins else " "
+        rows = [w for w in new if len(w) > 1 and (w[0] == " ") == self.joins and not w[1:].isspace()]
+        runs = [rows[k : k + RUN] for k in range(0, len(rows), RUN)]
+        for run, made in zip(runs, self.tokenizer.encode_batch([gap.join(r) for r in runs], add_special_tokens=False)):
+            ids, starts = np.array(made.ids, "<u4").tobytes(), [a for a, _ in made.offsets]
+            ends = 4 * np.searchsorted(starts, np.cumsum([len(w) + len(gap) for w in run]))
+            for word, a, b in zip(run, [0, *ends[:-1].tolist()], ends.tolist()):
+                self.known[word] = ids[a:b]
+        rows = [w for w in new if w not in self.known]
+        for word, made in zip(rows, self.tokenizer.encode_batch_fast(rows, add_special_tokens=False)):
             self.known[word] = np.array(made.ids, "<u4").tobytes()
 
     def __call__(self, text: str | None) -> bytes:
