@@ -9,7 +9,7 @@ from functools import lru_cache
 import numpy as np
 
 # Words kept with their ids in each Python worker before it starts afresh.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 250_000
 # Words encoded in one string.
 RUN = 200
 
