@@ -7,6 +7,7 @@ session's Hadoop configuration.
 
 from __future__ import annotations
 
+import posixpath
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob (or a plain path exists)."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with scheme and authority, so that two spellings of one folder compare equal."""
+    fs, p = _fs(spark, path)
+    uri = fs.makeQualified(p).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{posixpath.normpath(uri.getPath())}"
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)

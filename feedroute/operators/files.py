@@ -29,8 +29,8 @@ def read_files(landing: DataFrame) -> DataFrame:
     return with_file_keys(landing).where("is_read")
 
 
-# File ids alone are 8 bytes a row, so far more of them fit in a broadcast.
-ID_BROADCAST_ROWS = 20_000_000
+# File ids alone are 8 bytes a row, so more of them fit in a broadcast.
+ID_BROADCAST_ROWS = 2_000_000
 
 
 def read_lines(landing: DataFrame, lines: DataFrame) -> DataFrame:
@@ -75,8 +75,9 @@ def files_beyond_default_age(landing: DataFrame, max_age_days: int = 7) -> DataF
 def file_line_stats(lines: DataFrame) -> DataFrame:
     """Per file: physical lines, blank lines and parsed records by tag and shape.
 
-    One pass over the lines with a partial (map-side) aggregation, so a huge file
-    is combined inside each task before the shuffle.
+    Two scans of the lines, one for physical lines and one for parsed records, each
+    with a partial (map-side) aggregation, so a huge file is combined inside each
+    task before the shuffle.
     """
     text = strip_cr(F.col("line"))
     parsed = parse_lines(lines.select("file_id", "line"), keep=["file_id"])

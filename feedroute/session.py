@@ -2,11 +2,13 @@
 
 Jobs that must cut lineage or keep streaming state write under the folder the
 cluster names in ``spark.checkpoint.dir``; that folder is shared by all executors.
-A local default is set only when the session has none (as in tests).
+A local default is set only when the session has none and runs on this machine
+alone (as in tests); on a cluster each executor would write to a disk of its own.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -30,11 +32,13 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; a fresh local one only if unset."""
+    """The shared checkpoint folder of the session; a fresh local one if unset in local mode."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="feedroute-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
