@@ -71,9 +71,18 @@ def meeting_blocks(members: DataFrame, size: int, merge_equal: bool = False) ->
     )
 
 
-def map_blocks(rows: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str, **added: Column) -> DataFrame:
+# Blocks of up to so many rows may be worked on together.
+SMALL = 8
+
+
+def map_blocks(
+    rows: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
+    small: Callable[[pd.DataFrame], pd.DataFrame] | None = None, **added: Column,
+) -> DataFrame:
     """``work`` on the rows of each block ``(bucket, i, j)``, results as ``schema``.
 
+    ``small``, if given, takes many blocks of up to SMALL rows at once, one after the other.
+
     ``added`` columns are computed after the rows have been shuffled to their blocks.
     """
     keys = ["bucket", "i", "j"]
@@ -88,14 +97,18 @@ def map_blocks(rows: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], sc
             if held and (held[-1][keys].iloc[-1].to_numpy() != at[0]).any():
                 yield work(pd.concat(held, ignore_index=True))
                 held = []
-            made = []
+            made, few = [], []
             for start, end in zip(cuts[:-1], cuts[1:]):
-                if end < len(batch):
+                if small and not held and end < len(batch) and end - start <= SMALL:
+                    few.append(np.arange(start, end))
+                elif end < len(batch):
                     held.append(batch.iloc[start:end])
                     made.append(work(pd.concat(held, ignore_index=True) if len(held) > 1 else held[0].reset_index(drop=True)))
                     held = []
                 else:
                     held.append(batch.iloc[start:end])
+            if few:
+                made.append(small(batch.iloc[np.concatenate(few)]))
             if made:
                 yield pd.concat(made, ignore_index=True)
         if held:
