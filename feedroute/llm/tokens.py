@@ -10,6 +10,8 @@ import numpy as np
 
 # Words kept with their ids in each Python worker before it starts afresh.
 MOST_WORDS = 250_000
+# White space that a tokenizer may take as one.
+RUNS = re.compile(r"\s\s(?:\s|\Z)")
 # Words encoded in one string.
 RUN = 200
 
@@ -32,7 +34,7 @@ class Encoder:
         self.joins = ids("a b") != ids("a") + ids("b")
         specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         mark = re.match(r"[^\w\s]*", os.path.commonprefix(specials))[0] if specials else None
-        self.whole = re.compile("|".join([r"\s{3}|\s\s\Z|\0"] * self.joins + ([re.escape(mark)] if specials else [])) or r"(?!)")
+        self.marks = ["\0"] * self.joins + [mark] * bool(specials)
         self.known: dict[str, bytes] = {}
 
     def learn(self, words: set[str]) -> None:
@@ -56,7 +58,7 @@ class Encoder:
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if self.whole.search(text):
+        if any(m in text for m in self.marks) or self.joins and RUNS.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if self.joins:
             words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
