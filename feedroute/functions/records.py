@@ -5,10 +5,10 @@ permissive CSV read with a space delimiter:
 
 * fields are split at single spaces (0x20) outside quotes; nothing is trimmed,
   so a tab stays inside a value and a tab-separated line is a single field;
-* a field that starts with a double quote is quoted; it closes at a double quote
-  that is not preceded by a backslash and that ends the field (a space or the end
-  of the line follows). The quotes are removed and ``\\"`` becomes ``"``; an
-  unclosed quote is kept as literal text, as is a quote inside an unquoted field;
+* a field that starts with a double quote is quoted; it runs to the next unescaped
+  double quote before a space or the line end, or without one to the line end. The
+  quotes are removed, ``\\"`` becomes ``"`` and ``\\\\`` becomes ``\\``; any other
+  quote or backslash is literal, as all are in unquoted fields;
 * empty fields, quoted or not, are null;
 * the first six fields are the record; missing ones are null, extra ones dropped,
   and ``field_count`` keeps the true count so malformed lines can be flagged.
@@ -30,9 +30,10 @@ RECORD_SCHEMA = StructType([StructField(name, StringType(), True) for name in FI
 
 # One field and the space that ends it (a space is appended to every line first,
 # so each field, the last included, is followed by one). Group 1 is a quoted field
-# with its quotes, group 2 an unquoted one. Possessive quantifiers keep the regex
-# engine from backtracking or recursing on long notes.
-_FIELD_PATTERN = r'(?:("(?:[^"]++|"(?! )|(?<=\\)")*+")|([^ ]*+)) '
+# with its quotes, or with the appended space in place of a missing closing one;
+# group 2 is an unquoted field. Possessive quantifiers keep the regex engine from
+# backtracking or recursing on long notes.
+_FIELD_PATTERN = r'(?:("(?:[^"\\]++|\\["\\]?+|"(?! ))*+"?+)(?: |\z)|([^ ]*+) )'
 
 
 def strip_cr(line: Column) -> Column:
@@ -55,7 +56,8 @@ def field_arrays(line: Column) -> tuple[Column, Column]:
 def field_value(quoted: Column, plain: Column, i: int) -> Column:
     """Field ``i`` (0-based) of a line: unquoted and unescaped, null when empty or missing."""
     q, p = F.get(quoted, i), F.get(plain, i)
-    unquoted = F.replace(q.substr(F.lit(2), F.length(q) - 2), F.lit('\\"'), F.lit('"'))
+    inner = q.substr(F.lit(2), F.length(q) - 2)
+    unquoted = F.when(inner.contains("\\"), F.regexp_replace(inner, r'\\(["\\])', "$1")).otherwise(inner)
     return F.nullif(F.when(q != "", unquoted).otherwise(p), F.lit(""))
 
 
@@ -75,12 +77,13 @@ def write_field(value: Column) -> Column:
     """One value as the delimited writer prints it.
 
     Leading and trailing white space is dropped; a value that then holds a space
-    or a double quote is quoted, with every ``"`` written as ``\\"``; null is an
-    empty field.
+    or a double quote is quoted, with every ``\\`` written as ``\\\\`` and every ``"``
+    as ``\\"``; null is an empty field.
     """
     trimmed = F.regexp_replace(value, _TRIM, "")
     needs_quotes = trimmed.contains(" ") | trimmed.contains('"')
-    quoted = F.concat(F.lit('"'), F.replace(trimmed, F.lit('"'), F.lit('\\"')), F.lit('"'))
+    escaped = F.replace(F.replace(trimmed, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
+    quoted = F.concat(F.lit('"'), escaped, F.lit('"'))
     return F.coalesce(F.when(needs_quotes, quoted).otherwise(trimmed), F.lit(""))
 
 

@@ -13,23 +13,22 @@ def parse_line(line: str):
     s = line[:-1] if line.endswith("\r") else line
     if s == "":
         return None
-    s2 = s + " "
-    out, i, n = [], 0, len(s2)
-    while i < n:
-        if s2[i] == '"':
-            j, close = i + 1, -1
-            while j < n:
-                if s2[j] == '"' and s2[j - 1] != "\\" and j + 1 < n and s2[j + 1] == " " and j > i:
-                    close = j
-                    break
-                j += 1
-            if close >= 0:
-                out.append(s2[i + 1 : close].replace('\\"', '"') or None)
-                i = close + 2
-                continue
-        k = s2.index(" ", i)
-        out.append(s2[i:k] or None)
-        i = k + 1
+    out, i = [], 0
+    while i <= len(s):
+        value = ""
+        if s[i : i + 1] == '"':
+            i += 1
+            while i < len(s) and not (s[i] == '"' and s[i + 1 : i + 2] in ("", " ")):
+                i += s[i] == "\\" and s[i + 1 : i + 2] in ('"', "\\")
+                value += s[i]
+                i += 1
+            i += i < len(s)
+        else:
+            while i < len(s) and s[i] != " ":
+                value += s[i]
+                i += 1
+        out.append(value or None)
+        i += 1
     return (tuple((out + [None] * 6)[:6]), len(out))
 
 
@@ -70,5 +69,5 @@ def format_record(fields) -> str:
             out.append("")
             continue
         t = v.strip(" \t\n\x0b\f\r")
-        out.append('"' + t.replace('"', '\\"') + '"' if (" " in t or '"' in t) else t)
+        out.append('"' + t.replace("\\", "\\\\").replace('"', '\\"') + '"' if (" " in t or '"' in t) else t)
     return " ".join(out)

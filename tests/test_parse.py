@@ -28,7 +28,10 @@ EDGE_CASES = [
     ("USAGE 18 a b c d ", ("USAGE", "18", "a", "b", "c", "d"), 7),
     ('USAGE 19 a b c "say \\"hi\\" now"', ("USAGE", "19", "a", "b", "c", 'say "hi" now'), 6),
     ('USAGE 20 a b c "open "x"', ("USAGE", "20", "a", "b", "c", 'open "x'), 6),
-    ('USAGE 21 a b c "unclosed note', ("USAGE", "21", "a", "b", "c", '"unclosed'), 7),
+    ('USAGE 21 a b c "unclosed note ', ("USAGE", "21", "a", "b", "c", "unclosed note "), 6),
+    ('USAGE 23 a "b\\\\" c d', ("USAGE", "23", "a", "b\\", "c", "d"), 6),
+    ('USAGE 24 a "b\\" c d', ("USAGE", "24", "a", 'b" c d', None, None), 4),
+    ('USAGE 25 a\\\\ "b\\c" "', ("USAGE", "25", "a\\\\", "b\\c", None, None), 5),
     ("USAGE 22 a b c ñandú 🎉", ("USAGE", "22", "a", "b", "c", "ñandú"), 7),
 ]
 
@@ -46,11 +49,9 @@ def test_edge_cases(spark):
         assert parse_line(line) == (fields, count)
 
 
-# Backslashes are left out: the writing rule does not escape them, so a quoted
-# value ending in one (``"a b\"``) cannot be told apart from an escaped quote.
 values = st.one_of(
     st.none(),
-    st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\n\r\\"), max_size=12),
+    st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\n\r"), max_size=12),
 )
 
 
