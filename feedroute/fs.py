@@ -38,6 +38,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return f"{uri.getScheme()}://{uri.getAuthority() or ''}{posixpath.normpath(uri.getPath())}"
 
 
+class OverlapError(ValueError):
+    """The output folder equals, contains or lies inside the input folder."""
+
+
+def check_apart(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Fail if the folders overlap, however they are spelled."""
+    i, o = qualified(spark, input_dir), qualified(spark, output_dir)
+    if i == o or o.startswith(i + "/") or i.startswith(o + "/"):
+        raise OverlapError(f"output {output_dir} overlaps input {input_dir}")
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)

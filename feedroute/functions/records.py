@@ -33,7 +33,7 @@ RECORD_SCHEMA = StructType([StructField(name, StringType(), True) for name in FI
 # with its quotes, or with the appended space in place of a missing closing one;
 # group 2 is an unquoted field. Possessive quantifiers keep the regex engine from
 # backtracking or recursing on long notes.
-_FIELD_PATTERN = r'(?:("(?:[^"\\]++|\\["\\]?+|"(?! ))*+"?+)(?: |\z)|([^ ]*+) )'
+_FIELD_PATTERN = r'(?:("(?:[^"\\]++|\\["\\]?+|"(?![ ]))*+"?+)(?:[ ]|\z)|([^ ]*+)[ ])'
 
 
 def strip_cr(line: Column) -> Column:
@@ -41,16 +41,14 @@ def strip_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-def field_arrays(line: Column) -> tuple[Column, Column]:
+def field_arrays(line: Column, separators: str = " ") -> tuple[Column, Column]:
     """Two aligned arrays over every field of a line (carriage return already
     removed): the quoted form (with its quotes, empty when the field is not
     quoted) and the plain form (empty when it is quoted). Their size is the
-    field count."""
+    field count. Any of the ``separators`` ends a field."""
     padded = F.concat(line, F.lit(" "))
-    return (
-        F.regexp_extract_all(padded, F.lit(_FIELD_PATTERN), 1),
-        F.regexp_extract_all(padded, F.lit(_FIELD_PATTERN), 2),
-    )
+    pattern = F.lit(_FIELD_PATTERN.replace("[ ]", f"[{separators}]").replace("[^ ]", f"[^{separators}]"))
+    return F.regexp_extract_all(padded, pattern, 1), F.regexp_extract_all(padded, pattern, 2)
 
 
 def field_value(quoted: Column, plain: Column, i: int) -> Column:

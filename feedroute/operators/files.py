@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedroute.functions import paths as P
-from feedroute.functions.records import strip_cr
+from feedroute.functions.records import field_arrays, strip_cr
 from feedroute.operators.joins import join_bounded
-from feedroute.operators.parsing import parse_lines
+from feedroute.operators.parsing import parsed_record
 from feedroute.operators.routing import KNOWN_TAGS
+from feedroute.session import checkpoint_root
 
 
 def with_file_keys(landing: DataFrame) -> DataFrame:
@@ -75,20 +76,21 @@ def files_beyond_default_age(landing: DataFrame, max_age_days: int = 7) -> DataF
 def file_line_stats(lines: DataFrame) -> DataFrame:
     """Per file: physical lines, blank lines and parsed records by tag and shape.
 
-    Two scans of the lines, one for physical lines and one for parsed records, each
-    with a partial (map-side) aggregation, so a huge file is combined inside each
-    task before the shuffle.
+    One scan of the lines with a partial (map-side) aggregation, so a huge file is
+    combined inside each task before the shuffle.
     """
     text = strip_cr(F.col("line"))
-    parsed = parse_lines(lines.select("file_id", "line"), keep=["file_id"])
-    counts = parsed.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("n_records"),
+    quoted, plain = field_arrays(text)
+    split = lines.select("file_id", (text != "").alias("filled"), quoted.alias("__q"), plain.alias("__p"))
+    parsed = split.select("file_id", "filled", parsed_record(F.col("__q"), F.col("__p")))
+    return parsed.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(~F.col("filled")).alias("n_blank"),
+        F.count_if("filled").alias("n_records"),
         F.count_if(F.col("Type") == KNOWN_TAGS[0]).alias("n_usage"),
         F.count_if(F.col("Type") == KNOWN_TAGS[1]).alias("n_topup"),
-        F.count_if(F.col("field_count") != 6).alias("n_malformed"),
+        F.count_if(F.col("filled") & F.col("malformed")).alias("n_malformed"),
     )
-    physical = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(text == "").alias("n_blank"))
-    return physical.join(counts, "file_id", "left").fillna(0, ["n_records", "n_usage", "n_topup", "n_malformed"])
 
 
 def route_counts_per_file(landing: DataFrame, lines: DataFrame) -> DataFrame:
@@ -167,10 +169,13 @@ def redelivered_files(landing: DataFrame, lines: DataFrame) -> DataFrame:
         .where(F.col("file_id") != F.col("o.original_file_id"))
         .select("file_id", "path", "o.original_file_id", "o.original_path", "n_lines")
     )
-    # Line-by-line check of each copy against its original only (never all pairs).
-    copy_lines = lines.join(pairs.select("file_id", "original_file_id"), "file_id")
+    checkpoint_root(lines.sparkSession)
+    pairs = pairs.checkpoint()
+    # Line-by-line check of each copy against its original only (never all pairs);
+    # lines of other files are dropped where they are read, not shuffled.
+    copy_lines = join_bounded(lines, pairs.select("file_id", "original_file_id"), "file_id")
     original_ids = pairs.select(F.col("original_file_id").alias("file_id")).distinct()
-    orig_lines = lines.join(original_ids, "file_id", "left_semi").select(
+    orig_lines = join_bounded(lines, original_ids, "file_id", "left_semi").select(
         F.col("file_id").alias("original_file_id"), "line_no", F.col("line").alias("orig_line")
     )
     differing = (

@@ -10,10 +10,11 @@ normal shuffle join, which adaptive execution may still split for skewed keys.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedroute.session import checkpoint_root
+
 # Largest small side broadcast to every task (rows of a few ids and a path).
 BROADCAST_ROWS = 1_000_000
 
@@ -34,13 +35,14 @@ def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner", max_r
     ``max_rows`` rows.
 
     A small side whose planned size is far below the broadcast limit is
-    broadcast at once. Otherwise it is persisted (memory, then disk) before it is counted, so
-    the count and the join share one computation of it; a lost cached block is
-    recomputed from its lineage.
+    broadcast at once. Otherwise it is written to the shared checkpoint folder before it is
+    counted, so the count and the join share one computation of it, also after the loss of
+    an executor, and nothing stays cached in the session.
     """
     if planned_bytes(small) * DECODED_SLACK <= PLANNED_BYTES:
         return big.join(F.broadcast(small), on, how)
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(small.sparkSession)
+    small = small.checkpoint()
     if small.limit(max_rows + 1).count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -10,7 +10,6 @@ are reported.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from feedroute import FIELDS
 from feedroute.functions import paths as P
 from feedroute.operators.joins import join_bounded
 from feedroute.operators.ordinal import line_block
+from feedroute.session import checkpoint_root
 
 
 def routed_file_names(routed: DataFrame, landing: DataFrame, token: str = "mobile") -> DataFrame:
@@ -51,7 +51,8 @@ def named_output_rows(routed: DataFrame, landing: DataFrame, token: str = "mobil
     """
     blk = line_block("line_no")
     blocks = routed.groupBy("file_id", "route", blk.alias("blk")).agg(F.count(F.lit(1)).alias("n"))
-    blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(blocks.sparkSession)
+    blocks = blocks.checkpoint()
     targets = routed_file_names(blocks, landing, token)
     clean = targets.join(name_clashes(targets).select("target_path"), "target_path", "left_anti")
     keyed = clean.join(landing.select("file_id", F.col("path").alias("source_path")), "source_path").select(

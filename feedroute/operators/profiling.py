@@ -1,9 +1,10 @@
 """Profiles of the parsed feed per gateway: tags, duplicates, shapes, sketches.
 
-Every report aggregates first per file (a partial aggregation inside each task),
-then joins the small per-file result to the landing table for the gateway, and
-aggregates again. The join therefore carries one row per file and key, not one
+Most reports aggregate first per file (a partial aggregation inside each task),
+then join the small per-file result to the landing table for the gateway, and
+aggregate again. The join therefore carries one row per file and key, not one
 per line, and a hot subscriber or a huge file never lands in a single task.
+Repeated records have no small per-file result; there the file table goes to the lines.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedroute import FIELDS
 from feedroute.operators.files import read_files
+from feedroute.operators.joins import join_bounded
 from feedroute.operators.parsing import parse_lines
 from feedroute.operators.routing import KNOWN_TAGS
 
@@ -38,12 +40,15 @@ def unmatched_tag_summary(landing: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def duplicate_lines_report(landing: DataFrame, lines: DataFrame) -> DataFrame:
-    """Records occurring more than once in a gateway's read files (nulls equal)."""
+    """Records occurring more than once in a gateway's read files (nulls equal).
+
+    Counted per file first, so a record that fills a large share of the lines is one
+    row per task and file before any shuffle.
+    """
     files, parsed = _read_parsed(landing, lines)
-    per_file = parsed.groupBy("file_id", *FIELDS).agg(F.count(F.lit(1)).alias("n"))
+    per_file = join_bounded(parsed, files, "file_id").groupBy("gateway", *FIELDS, "file_id").agg(F.count(F.lit(1)).alias("n"))
     return (
-        per_file.join(files, "file_id")
-        .groupBy("gateway", *FIELDS)
+        per_file.groupBy("gateway", *FIELDS)
         .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("n_files"))
         .where(F.col("copies") > 1)
     )
@@ -99,3 +104,30 @@ def approx_lines_per_file_quantiles(landing: DataFrame, stats: DataFrame, accura
             F.col("q")[2].cast("bigint").alias("p99"),
         )
     )
+
+
+# An amount: up to 18 digits, a dot and two more, maybe negative.
+AMOUNT = r"^-?[0-9]{1,18}\.[0-9]{2}\z"
+
+
+def subscriber_balances(routed: DataFrame) -> DataFrame:
+    """Per subscriber (C3, null included): records and sums of amounts (C5) by route.
+
+    Records equal in all six fields count once, however often they were delivered. What
+    isn't a valid amount adds nothing and is counted in ``n_bad_amount``. Sums are exact.
+    """
+    records = routed.select("route", *FIELDS).distinct()
+    amount = F.when(F.col("C5").rlike(AMOUNT), F.col("C5").cast("decimal(20,2)"))
+    records = records.select("route", F.col("C3").alias("subscriber"), amount.alias("amount"))
+    of = lambda route: F.coalesce(F.sum(F.when(F.col("route") == route, F.col("amount"))), F.lit(0)).cast("decimal(38,2)")
+    return (
+        records.groupBy("subscriber")
+        .agg(
+            F.count_if(F.col("route") == "usage").alias("n_usage"),
+            F.count_if(F.col("route") == "topup").alias("n_topup"),
+            F.count_if(F.col("amount").isNull()).alias("n_bad_amount"),
+            of("usage").alias("used"),
+            of("topup").alias("topped_up"),
+        )
+        .withColumn("balance", (F.col("topped_up") - F.col("used")).cast("decimal(38,2)"))
+    )

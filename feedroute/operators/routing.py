@@ -14,6 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedroute import FIELDS
+from feedroute.functions.records import field_arrays, strip_cr
+from feedroute.operators.parsing import parsed_record
+
 
 DEFAULT_ROUTES: tuple[tuple[str, str], ...] = (("usage", "USAGE"), ("topup", "TOPUP"))
 KNOWN_TAGS = tuple(tag for _, tag in DEFAULT_ROUTES)
@@ -77,6 +81,24 @@ def quarantine(
     return out.where(F.col("route").isNotNull()).withColumnRenamed("__raw", "raw_line")
 
 
+def mended(lines: DataFrame, name: str = "quarantine") -> DataFrame:
+    """``lines`` (file_id, line_no, raw_line) with ``outcome`` and the six fields.
+
+    A line is mended if it has six fields once tabs separate them as spaces do and white
+    space around the line is ignored. Its outcome is then its route, or ``dropped`` if no
+    route claims it; other lines stay in quarantine. Only routed lines carry fields.
+    """
+    text = F.regexp_replace(strip_cr(F.col("raw_line")), r"^[ \t]+|[ \t]+\z", "")
+    quoted, plain = field_arrays(text, " \t")
+    split = lines.select("file_id", "line_no", "raw_line", quoted.alias("__q"), plain.alias("__p"))
+    parsed = split.select("file_id", "line_no", "raw_line", parsed_record(F.col("__q"), F.col("__p")))
+    outcome = F.when(F.col("malformed"), F.lit(name)).otherwise(route_of(fallback="dropped"))
+    routed = F.col("outcome").isin([r for r, _ in DEFAULT_ROUTES])
+    return parsed.withColumn("outcome", outcome).select(
+        "file_id", "line_no", "raw_line", "outcome", *(F.when(routed, F.col(f)).alias(f) for f in FIELDS)
+    )
+
+
 def query_view(spark: SparkSession, df: DataFrame, view: str, sql: str, **params) -> DataFrame:
     """Register ``df`` as a temporary view and run a parameterised SELECT over it.
 

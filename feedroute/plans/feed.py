@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedroute import FIELDS
+from feedroute import FIELDS, fs
 from feedroute.operators import files as fo
 from feedroute.operators import profiling as pr
 from feedroute.operators.parsing import parse_lines, parse_with_raw
 from feedroute.operators.routing import (
     filter_type,
+    mended,
     quarantine,
     query_view,
     route_records,
     split_routes,
     validation_status,
 )
+from feedroute.session import work_dir
+from feedroute.sinks.lines import QUARANTINE, read_lines, write_lines
 from feedroute.sources.tables import Tables
 
 TOPUP_VIEW_SQL = "SELECT file_id, line_no, Type, C2, C3, C4, C5, C6 FROM {view} WHERE Type = :tag"
@@ -59,14 +63,47 @@ def validate_records(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.select("file_id", "line_no", validation_status().alias("status"), "raw_line")
 
 
-def route_feed_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    return routed_feed(spark, folder)
+def route_feed_backfill(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Route all landed lines into ``out`` (default: a new folder), in place of what an
+    earlier backfill left there, and read them back."""
+    out = out or work_dir(spark, "backfill")
+    fs.check_apart(spark, folder, out)
+    write_lines(routed_feed(spark, folder), out)
+    return read_lines(spark, out).drop("raw_line")
 
 
-def route_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def route_with_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Like ``route_feed_backfill``, with malformed lines kept in quarantine as they arrived."""
+    out = out or work_dir(spark, "quarantine")
+    fs.check_apart(spark, folder, out)
     t = Tables(spark, folder)
     parsed = parse_with_raw(fo.read_lines(t.landing_files, t.feed_lines))
-    return quarantine(parsed).select("file_id", "line_no", "route", *FIELDS, "raw_line")
+    write_lines(quarantine(parsed), out)
+    return read_lines(spark, out)
+
+
+def mend_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Deliver the lines quarantined in ``out`` that only had wrong separators; the rest stays.
+
+    Returns what became of each line: file_id, line_no, raw_line, outcome, six fields.
+    """
+    held = mended(read_lines(spark, out).where(F.col("route") == QUARANTINE)).checkpoint()
+    rest = F.when(F.col("outcome") == QUARANTINE, F.col("raw_line"))
+    moved = held.where("outcome <> 'dropped'").withColumns({"route": F.col("outcome"), "raw_line": rest})
+    write_lines(moved, out, replace=False)
+    return held
+
+
+def reroute_quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Route the landed lines, then mend the quarantine and deliver what can be."""
+    out = work_dir(spark, "mended")
+    route_with_quarantine(spark, folder, out)
+    return mend_quarantine(spark, out)
+
+
+def subscriber_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """What each subscriber topped up and used, each distinct record counted once."""
+    return pr.subscriber_balances(routed_feed(spark, folder))
 
 
 def route_counts_per_file(spark: SparkSession, folder: str) -> DataFrame:

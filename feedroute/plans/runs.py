@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,22 +11,35 @@ from feedroute.operators import delivery as dv
 from feedroute.operators import files as fo
 from feedroute.operators import lineage as ln
 from feedroute.plans.feed import routed_feed
+from feedroute.session import checkpoint_root, work_dir
 from feedroute.sources.tables import Tables
 
 
 class Run:
-    """The lineage tables of one earlier run, built once and shared by the reports."""
+    """The lineage tables of one earlier run, shared by the reports.
+
+    They have one row per log line, file or batch and feed most reports, so each is
+    computed once, when first asked for, and read again from the checkpoint folder.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.t = Tables(spark, folder)
         self.spark, self.folder = spark, folder
         self.log = self.t.checkpoint_log
-        # The log tables are one row per log line, file or batch; they feed most
-        # reports of a run, so they are computed once and kept (memory, then disk).
-        self.entries = ln.manifest_entries(self.log).persist(StorageLevel.MEMORY_AND_DISK)
-        self.inputs = ln.logged_inputs(self.entries, self.t.landing_files).persist(StorageLevel.MEMORY_AND_DISK)
-        self.committed = ln.committed_outputs(self.entries).persist(StorageLevel.MEMORY_AND_DISK)
         self.checkpoints = self.log.select("checkpoint").distinct()
+        checkpoint_root(spark)
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        return ln.manifest_entries(self.log).checkpoint()
+
+    @cached_property
+    def inputs(self) -> DataFrame:
+        return ln.logged_inputs(self.entries, self.t.landing_files).checkpoint()
+
+    @cached_property
+    def committed(self) -> DataFrame:
+        return ln.committed_outputs(self.entries).checkpoint()
 
     def lineage(self) -> DataFrame:
         return ln.lineage(self.committed, self.inputs)
@@ -65,10 +79,6 @@ def match_logged_inputs(spark: SparkSession, folder: str) -> DataFrame:
     return Run(spark, folder).inputs.select("checkpoint", "batch_id", "logged_path", "file_id")
 
 
-def lineage_from_checkpoint_logs(spark: SparkSession, folder: str) -> DataFrame:
-    return Run(spark, folder).lineage()
-
-
 LINEAGE_KEYS = ("checkpoint", "output_path")
 
 
@@ -80,6 +90,15 @@ def store_lineage(spark: SparkSession, folder: str, table: str) -> int:
     return upsert(spark, table, Run(spark, folder).lineage(), LINEAGE_KEYS)
 
 
+def lineage_from_checkpoint_logs(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The run's lineage, stored in ``table`` (default: a new one) and read from there."""
+    from feedroute.sinks.tables import read_table
+
+    table = table or work_dir(spark, "lineage")
+    store_lineage(spark, folder, table)
+    return read_table(spark, table)
+
+
 def lineage_join(spark: SparkSession, folder: str) -> DataFrame:
     return Run(spark, folder).pairs().drop("output_path")
 

@@ -69,6 +69,12 @@ def feed_table(spark: SparkSession, input_dir: str | list[str]) -> DataFrame:
     return with_position(with_source(_reader(spark.read, False, None, MAX_FILE_AGE).load(input_dir)))
 
 
+def feed_files(spark: SparkSession, input_dir: str | list[str]) -> DataFrame:
+    """The files ``feed_table`` reads (``source_path``), listed without reading them."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(input_dir)
+    return listed.select(P.percent_decode(F.col("_metadata.file_path")).alias("source_path"))
+
+
 def parse_feed(raw: DataFrame) -> DataFrame:
     """Records of raw lines (blank lines dropped): the raw columns but the line,
     six fields, field_count, malformed."""

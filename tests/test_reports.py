@@ -1,6 +1,8 @@
 """Reports over the tables, checked against DuckDB SQL or a line-by-line Python twin."""
 
 import collections
+import re
+from decimal import Decimal
 
 import duckdb
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedroute import FIELDS
 from feedroute.plans import feed, files, runs
+from feedroute.plans.jobs import convert_routed_format
 from feedroute.plans.reference_sql import ORACLES
 from tests.helpers import duckdb_bag, parse_line, spark_bag
 
@@ -417,3 +420,36 @@ def test_output_format_violations_on_made_up_lines(spark):
         ("b.tsv", 2): "wrong_route",
         ("b.tsv", 3): "malformed",
     }
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_balances_match_python_sums(spark, request, which):
+    folder = request.getfixturevalue(which)
+    want = collections.defaultdict(lambda: [0, 0, 0, Decimal("0.00"), Decimal("0.00")])
+    for route, *fields in {r[2:] for r in _routed(folder)[1]}:
+        row, topup = want[fields[2]], route == "topup"
+        row[topup] += 1
+        if re.fullmatch(r"-?[0-9]{1,18}\.[0-9]{2}", fields[4] or ""):
+            row[3 + topup] += Decimal(fields[4])
+        else:
+            row[2] += 1
+    got = {r.subscriber: list(r)[1:] for r in feed.subscriber_balances(spark, folder).collect()}
+    assert got == {k: [*v, v[4] - v[3]] for k, v in want.items()}
+
+
+def test_reports_leave_nothing_cached(spark, odd):
+    runs.gateway_health_summary(spark, odd).collect()
+    files.named_output_routing(spark, odd).collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
+
+
+def test_conversion_keeps_every_row_in_every_format(spark, odd):
+    want = spark_bag(feed.routed_feed(spark, odd), ["route", *FIELDS])
+    got = convert_routed_format(spark, odd)
+    for fmt in ("json", "parquet", "orc", "xml"):
+        assert spark_bag(got.where(F.col("format") == fmt), ["route", *FIELDS]) == want
+
+
+def test_lineage_is_stored_once(spark, odd, tmp_path):
+    once = spark_bag(runs.lineage_from_checkpoint_logs(spark, odd, str(tmp_path)))
+    assert spark_bag(runs.lineage_from_checkpoint_logs(spark, odd, str(tmp_path))) == once

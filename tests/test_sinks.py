@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedroute import FIELDS
-from feedroute.plans.jobs import OverlapError, route_folder
+from feedroute.fs import OverlapError
+from feedroute.plans.jobs import route_folder
 from feedroute.sinks.named import read_manifests, read_named
 from feedroute.sinks.routes import read_route, read_routes
 from feedroute.streaming.named import start_named_stream
