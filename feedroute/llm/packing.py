@@ -87,7 +87,7 @@ def pack_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer), struct.pack("<I", end_id)
-        texts = ((i, encode(t.as_py()) + end) for b in batches for i, t in zip(b.column(0).to_pylist(), b.column(1)))
+        texts = ((i, ids + end) for b in batches for i, ids in zip(b.column(0).to_pylist(), encode(t.as_py() for t in b.column(1))))
         sequence, rows = TaskContext.get().partitionId() << 40, []
         types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
         made = lambda: pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)

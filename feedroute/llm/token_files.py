@@ -87,8 +87,8 @@ def write_token_files(
         with store.open_output_stream(own) as out:
             out.write(MAGIC + struct.pack("<H", width))
             for batch in batches:
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    ids = encode(text.as_py()) + end
+                for doc_id, ids in zip(batch.column(0).to_pylist(), encode(t.as_py() for t in batch.column(1))):
+                    ids += end
                     made = frame(doc_id, ids, width)
                     out.write(made)
                     offsets.append(at)
