@@ -26,8 +26,12 @@ DECODED_SLACK = 10
 
 def planned_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of a plan: file sizes at the scans, never raised
-    by filters or aggregations above them (no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    by filters or aggregations above them (no job runs). Joins multiply it; if it has more
+    digits than Python reads, it counts as 2 ** 63."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except ValueError:
+        return 1 << 63
 
 
 def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROWS) -> DataFrame:
