@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable
 from datetime import date
 
@@ -20,16 +21,27 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
-
-PERSONAL = re.compile(
-    r"(?P<mail>[A-Za-z0-9._%+-]{1,64}(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}))"
-    r"|(?<![\w.])(?P<host>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)"
-    r"|(?<!\w)(?P<account>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
-    r"|(?<![\w-])(?P<day>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w-])"
-    r"|(?<![\w-])(?P<person>\d{3}-\d\d-\d{4})(?![\w-])"
-    r"|(?<![\w.,-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"
-    r"|(?<!\w)(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(?[2-9]\d\d\)?[ .-][2-9]\d\d[ .-]\d{4})(?!\w)"
-)
+# Days that can't be taken for months.
+LATE_DAYS = [n for n in range(FIRST_DAY, LAST_DAY + 1) if date.fromordinal(n).day > 12]
+
+# What stands before, in and after each form.
+PARTS = {
+    "mail": ("", r"[A-Za-z0-9._%+-]{1,64}", r"(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"),
+    "host": (r"(?<![\w.])", r"\d{1,3}(?:\.\d{1,3}){3}", r"(?![\w]|\.\d)"),
+    "account": (r"(?<!\w)", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", r"(?!\w)"),
+    "day": (r"(?<![\w-])", r"\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4}", r"(?![\w-])"),
+    "person": (r"(?<![\w-])", r"\d{3}-\d\d-\d{4}", r"(?![\w-])"),
+    "card": (r"(?<![\w.,-])", r"\d(?:[ -]?\d){12,18}", r"(?![\w-])"),
+    "phone": (
+        r"(?<!\w)",
+        r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(?[2-9]\d\d\)?[ .-][2-9]\d\d[ .-]\d{4}",
+        r"(?!\w)",
+    ),
+}
+PERSONAL = re.compile("|".join(f"{before}(?:{form}){after}" for before, form, after in PARTS.values()))
+WHOLE = {kind: re.compile(f"{before}(?:{form}){after}") for kind, (before, form, after) in PARTS.items()}
+FORM = {kind: re.compile(form) for kind, (_, form, _) in PARTS.items()}
+AFTER = {kind: re.compile(after) for kind, (_, _, after) in PARTS.items()}
 
 
 def feistel(value: int, size: int, key: bytes, back: bool = False) -> int:
@@ -116,13 +128,18 @@ def account(found: str, key: bytes) -> str | None:
 
 def day(found: str, key: bytes) -> str | None:
     year_first = found[4] == "-"
-    a, b, c = re.split(r"\D", found)
+    a, b, c = map(int, re.split(r"\D", found))
+    # month first only where day first is no date; such dates are permuted among themselves
+    month_first = not year_first and b > 12
     try:
-        at = (date(int(a), int(b), int(c)) if year_first else date(int(c), int(b), int(a))).toordinal()
+        at = (date(a, b, c) if year_first else date(c, a, b) if month_first else date(c, b, a)).toordinal()
     except ValueError:
         return None
     if not FIRST_DAY <= at <= LAST_DAY:
         return None
+    if month_first:
+        new = date.fromordinal(LATE_DAYS[moved(bisect_left(LATE_DAYS, at), len(LATE_DAYS), key)])
+        return f"{new.month:02d}{found[2]}{new.day:02d}{found[5]}{new.year:04d}"
     new = date.fromordinal(FIRST_DAY + moved(at - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key))
     return new.isoformat() if year_first else f"{new.day:02d}{found[2]}{new.month:02d}{found[5]}{new.year:04d}"
 
@@ -163,20 +180,48 @@ FORMS: dict[str, Callable[[str, bytes], str | None]] = {
 }
 
 
+def values_at(text: str, start: int, key: bytes) -> tuple[list[tuple[int, str, str]], int]:
+    """The valid values ``(end, kind, pseudonym)`` of any form and length that start here, and
+    where the longest match ends, valid or not."""
+    found, last = [], start
+    for kind, whole in WHOLE.items():
+        if not (m := whole.match(text, start)):
+            continue
+        last, own = max(last, m.end()), hashlib.blake2b(kind.encode(), key=key, digest_size=32).digest()
+        for end in range(m.end(), start, -1):
+            if AFTER[kind].match(text, end) and FORM[kind].fullmatch(text, start, end) and (new := FORMS[kind](text[start:end], own)) is not None:
+                found.append((end, kind, new))
+    return found, last
+
+
+def covered_after(text: str, at: int, last: int, key: bytes) -> int:
+    """Length of the next valid value that starts from ``at`` on and before ``last``."""
+    while at < last and (m := PERSONAL.search(text, at)) and m.start() < last:
+        if found := values_at(text, m.start(), key)[0]:
+            return max(end for end, _, _ in found) - m.start()
+        at = m.start() + 1
+    return 0
+
+
 def replace(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with pseudonyms, and the kinds of what was replaced. What fails its
-    form's check (such as a card number with a wrong last digit) stays."""
-    kinds = []
-
-    def put(m: re.Match) -> str:
-        kind = m.lastgroup
-        new = FORMS[kind](m[0], hashlib.blake2b(kind.encode(), key=key, digest_size=32).digest())
-        if new is None:
-            return m[0]
-        kinds.append(kind)
-        return new
+    form's check (such as a card number with a wrong last digit) stays.
 
-    return PERSONAL.sub(put, text), kinds
+    Where values follow each other, a match may run into the next one. Of all valid ends,
+    the one counts that leaves the least of both in clear.
+    """
+    kinds, out, done, at = [], [], 0, 0
+    while m := PERSONAL.search(text, at):
+        start = m.start()
+        found, last = values_at(text, start, key)
+        if not found:
+            at = start + 1
+            continue
+        end, kind, new = found[0] if len(found) == 1 else max(found, key=lambda x: (x[0] + covered_after(text, x[0], last, key), x[0]))
+        out += text[done:start], new
+        kinds.append(kind)
+        done = at = end
+    return "".join([*out, text[done:]]), kinds
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
