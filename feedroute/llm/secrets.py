@@ -3,7 +3,6 @@ pattern confirms them. Only column expressions and joins are used."""
 
 from __future__ import annotations
 
-import re
 from re import _constants as op
 from re import _parser as parser
 from typing import NamedTuple
@@ -113,6 +112,15 @@ def candidates(texts: DataFrame, queries: dict[str, list]) -> DataFrame:
     )
 
 
+def least_pattern(rule: Rule) -> str:
+    """A pattern found in every text with a match that counts: the rule's own, with a
+    repeated last character asked for as often as the shortest such match holds it."""
+    *before, (kind, value) = parsed = parser.parse(rule.pattern)
+    if rule.group or kind is not op.MAX_REPEAT or not rule.pattern.endswith("+") or value[2].getwidth() != (1, 1):
+        return rule.pattern
+    return f"{rule.pattern[:-1]}{{{max(1, rule.least - parsed[: len(before)].getwidth()[1])},}}"
+
+
 def spans_of(text: Column, rule: Rule) -> Column:
     """The rule's matches as ``(start, end, kind)`` in code points, leftmost first.
 
@@ -150,8 +158,7 @@ def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     for rule in rules:
         # text that holds no match at all is told by one search
         sought = F.array_contains("kinds", rule.kind) if rule.kind in queries else F.lit(True)
-        least = rule.pattern if rule.group or not rule.pattern.endswith("]+") else f"{rule.pattern[:-1]}{{{max(1, rule.least - len(re.sub(r'\[.*', '', rule.pattern)))},}}"
-        found.append(F.when(sought & F.col("text").rlike(least), spans_of(F.col("text"), rule)).otherwise(nothing))
+        found.append(F.when(sought & F.col("text").rlike(least_pattern(rule)), spans_of(F.col("text"), rule)).otherwise(nothing))
     order = F.create_map(*(F.lit(x) for n, r in enumerate(rules) for x in (r.kind, n)))
     by_start = F.transform(F.concat(*found), lambda s: F.struct(s["start"].alias("start"), order[s["kind"]].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
     spans = F.transform(F.array_sort(by_start), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
