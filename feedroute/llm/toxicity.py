@@ -21,8 +21,8 @@ from feedroute.llm.tables import split_words
 from feedroute.operators.joins import join_bounded
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-# Terms kept, and how many standard errors their share among toxic texts must be off.
-MOST_TERMS, LEAST_Z = 1000, 5.0
+# How many standard errors a term's share among toxic texts must be off.
+LEAST_Z = 5.0
 # Labelled examples in the index: a sample by hash of the id.
 MOST_EXAMPLES = 20_000
 NEIGHBOURS = 25
@@ -32,7 +32,9 @@ PRIOR_VOTES = 0.5
 
 
 def telling_terms(labelled: DataFrame) -> list[str]:
-    """The terms whose texts (``text``, ``toxic``) are toxic more or less often than others."""
+    """The terms whose texts (``text``, ``toxic``) are toxic more or less often than others.
+    Copies of a text count once, as toxic if any of them is."""
+    labelled = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
     total = labelled.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     if not total.n or not 0 < total.toxic < total.n:
         return []
@@ -41,7 +43,7 @@ def telling_terms(labelled: DataFrame) -> list[str]:
     z = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
     found = words.groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).where("n >= 5")
     found = found.select("term", F.abs(z).alias("z")).where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "term")
-    return [r.term for r in found.limit(MOST_TERMS).collect()]
+    return [r.term for r in found.collect()]
 
 
 class Examples:
