@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedroute.llm.contamination import benchmark_hits
+from feedroute.llm.lexical_search import ranked_documents
 from feedroute.llm.near_copies import near_copy_groups
 from feedroute.llm.near_vectors import near_vector_groups
 from feedroute.llm.packing import pack_documents
 from feedroute.llm.page_text import main_text
 from feedroute.llm.passages import without_repeats
 from feedroute.llm.pseudonyms import pseudonymise
+from feedroute.llm.repeated_bytes import without_repeated_bytes
 from feedroute.llm.secrets import BASE_RULES, secret_spans
 from feedroute.llm.tables import corpus
 from feedroute.llm.token_files import read_token_files, write_token_files
@@ -102,3 +104,14 @@ def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     pages = main_text(corpus(spark, folder, "pages"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item."""
+    return ranked_documents(corpus(spark, folder, "documents"), corpus(spark, folder, "benchmark"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that stand elsewhere too."""
+    done = without_repeated_bytes(corpus(spark, folder, "documents"))
+    return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
