@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedroute.session import work_dir
+from feedroute.llm.tables import stored
 
 # Terms are runs of ASCII letters and digits and all other characters beyond ASCII; A-Z count as a-z.
 TERM_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -143,9 +143,7 @@ def one_pass(texts: DataFrame, queries: list[Query], most: int) -> DataFrame:
             lists = (pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x, pa.int32())) for x in (terms, counts))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), *lists], ["doc_id", "n", "terms", "counts"])
 
-    path = f"{work_dir(spark, 'search')}/counts"
-    texts.mapInArrow(count, "doc_id long, n long, terms array<int>, counts array<int>").where("n > 0").write.parquet(path)
-    counted = spark.read.parquet(path)
+    counted = stored(texts.mapInArrow(count, "doc_id long, n long, terms array<int>, counts array<int>").where("n > 0"), "search")
     total = counted.agg(F.count("*").alias("docs"), F.coalesce(F.sum("n"), F.lit(0)).alias("terms")).first()
     holding = {r.term: r["count"] for r in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect()}
     weight = np.array([math.floor(1000 * math.log((2 * total.docs + 2) / (2 * holding.get(k, 0) + 1))) for k in range(len(names))], np.int64)

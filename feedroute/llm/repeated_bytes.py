@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedroute.llm.tables import stored
 from feedroute.operators.joins import join_bounded
-from feedroute.session import work_dir
 
 DEPTH = 200
 # Suffixes in a cell of the passes after the first.
@@ -34,13 +34,6 @@ TEXT = ["hash", "check"]
 CELL = "hash long, check int, place long, core long, hull long"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows written to the session's shared work folder and read from there."""
-    path = f"{work_dir(df.sparkSession, 'repeats')}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def packed(anchor: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """A cell's place in one number: its anchor and how far before it the suffixes start."""
     return anchor << 32 | anchor - first << 16 | anchor - last
@@ -221,11 +214,11 @@ def without_repeated_bytes(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     texts = rows.where(F.octet_length("text") >= depth).select(*TEXT, "text")
     cells, repeated = first_cells(texts, depth), []
     for number, width in enumerate(WIDTHS):
-        found, left = one_pass(cells, f"pass-{number}")
+        found, left = one_pass(cells, f"repeats-{number}")
         repeated.append(found)
-        cells = stored(next_cells(texts, left, depth, width), f"cells-{number}")
-    repeated.append(one_pass(cells, "last")[0])
-    runs = stored(removed_runs(reduce(DataFrame.union, repeated), depth), "runs")
+        cells = stored(next_cells(texts, left, depth, width), f"repeats-cells-{number}")
+    repeated.append(one_pass(cells, "repeats-last")[0])
+    runs = stored(removed_runs(reduce(DataFrame.union, repeated), depth), "repeats-runs")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedroute.session import work_dir
+
 # Characters between words once a text is in lower case: all of ASCII but digits and a-z.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -22,3 +24,10 @@ def split_words(lowered: Column) -> Column:
 def word_hashes(text: Column) -> Column:
     """One 64-bit hash per word of a text, case ignored."""
     return F.transform(split_words(F.lower(text)), lambda w: F.xxhash64(w))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written to a new folder in the session's shared work folder and read from there."""
+    path = f"{work_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

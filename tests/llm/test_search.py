@@ -6,9 +6,12 @@ import re
 import string
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from feedroute.llm import lexical_search
+from feedroute.llm.hard_negatives import CURVE_BITS, Mining, curve_places, hard_negatives
 from feedroute.llm.lexical_search import ranked_documents
 from feedroute.llm.repeated_bytes import without_repeated_bytes
 
@@ -82,3 +85,53 @@ def test_repeated_bytes_of_a_very_long_text(spark):
     found = {r.doc_id: (r.n_removed, r.n_spans, r.size) for r in without_repeated_bytes(
         spark.createDataFrame(docs, "doc_id long, text string")).withColumn("size", F.octet_length("kept")).collect()}
     assert found == {1: (300, 1, 1_399_700), 2: (300, 1, 6), 3: (0, 0, 199)}
+
+
+def mined(rows, positives, negatives):
+    """Every row scored for every anchor (ids divisible by 5)."""
+    rows = [(i, [math.floor(256 * x) for x in e], l) for i, e, l in rows
+            if None not in (i, e, l) and all(x is not None and math.isfinite(x) for x in e)]
+    made = []
+    for a, (anchor, vector, label) in enumerate(rows):
+        if anchor % 5:
+            continue
+        scored = sorted((-sum(x * y for x, y in zip(vector, v)), i, l) for k, (i, v, l) in enumerate(rows) if k != a)
+        for top, positive, _ in [s for s in scored if s[2] == label][:positives]:
+            fits = [s for s in scored if s[2] != label and -80 * top <= -100 * s[0] <= -100 * top][:negatives]
+            made += [(anchor, positive, rank, i, -top, -score) for rank, (score, i, _) in enumerate(fits, 1)]
+    return Counter(made)
+
+
+def test_hard_negatives(spark):
+    rng = random.Random(7)
+    centres = [[rng.gauss(0, 1) for _ in range(6)] for _ in range(8)]
+    near = lambda c: [round(x + rng.gauss(0, 0.2), 1) for x in c]
+    rows = [(k, near(rng.choice(centres)), rng.choice([0, 0, 1, 2])) for k in range(400)]
+    bad = [[1.0, None], [float("nan")] * 6, [float("inf")] * 6, None]
+    rows += [(1000 + 5 * k, v, 1) for k, v in enumerate(bad)] + [(None, near(centres[0]), 1), (1100, near(centres[0]), None)]
+    rows += [rows[5], rows[5], (5, near(centres[1]), 2), (1105, [], 1), (1110, [1.0, 2.0], 0), (1115, [0.0] * 6, 0), (1120, near(centres[2]), 77)]
+    d = spark.createDataFrame([(*r, 1, "c") for r in rows], "vec_id long, embedding array<float>, label int, score int, block string")
+    exact = [(r.vec_id, r.embedding, r.label) for r in d.collect()]
+    for block in (16, 1024):
+        found = hard_negatives(d, F.col("vec_id") % 5 == 0, positives=3, negatives=4, block=block)
+        assert Counter(tuple(r) for r in found.collect()) == mined(exact, 3, 4)
+    assert hard_negatives(d.limit(0), F.lit(True)).isEmpty() and hard_negatives(d, F.lit(False)).isEmpty()
+
+
+def test_the_curve_visits_neighbours():
+    side = 1 << CURVE_BITS
+    points = np.array([(a, b) for a in range(side) for b in range(side)])
+    path = points[sorted(range(len(points)), key=curve_places(points).__getitem__)]
+    assert (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
+
+
+def test_zones_rule_out_blocks():
+    """Only blocks whose range of scores meets an anchor's window are read."""
+    mining = Mining(2, 1000, 1, 1, 80, 4)
+    ints = lambda *x: np.array(x, np.int32).tobytes()
+    longs = lambda *x: np.array(x, np.int64).tobytes()
+    zone = lambda block, low, high, label: {"block": block, "labels_from": label, "labels_to": label, "low": ints(*low), "high": ints(*high)}
+    zones = [zone(1, (8, 0), (9, 1), 2), zone(2, (1, 0), (2, 1), 2), zone(3, (20, 0), (30, 1), 2), zone(4, (8, 0), (9, 1), 1)]
+    row = {"pack": 0, "ids": longs(5), "labels": longs(1), "vectors": ints(10, 0), "positive_scores": longs(100), "zones": zones}
+    (chosen,) = mining.choose(mining.may_hold_negatives)([pa.RecordBatch.from_pylist([row])])
+    assert chosen.column("block").to_pylist() == [1]
