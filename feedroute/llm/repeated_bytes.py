@@ -168,14 +168,30 @@ def next_cells(texts: DataFrame, cells: DataFrame, depth: int, width: int) -> Da
     return own.select(*TEXT, "text", "places").mapInArrow(cut, CELL)
 
 
+def marked(cells: DataFrame, marks: DataFrame, on: list[str]) -> DataFrame:
+    """The cells that have a mark ``(*on, n, mark)``, with it; ``n`` is the cells that a mark is for.
+
+    Marks for more than a thousandth of these cells, so under a thousand marks, are sent to all
+    tasks. Their cells are dealt out evenly instead of by their keys.
+    """
+    total = marks.agg(F.sum("n")).first()[0] or 0
+    many = F.col("n") * 1000 > total
+    common = cells.join(F.broadcast(marks.where(many).select(*on, F.col("mark").alias("common"))), on, "left")
+    dealt = common.withColumn("deal", F.when(F.col("common").isNull(), F.col(on[0])).otherwise(F.xxhash64(*TEXT, "place")))
+    rest = marks.where(~many).select(F.col(on[0]).alias("deal"), *on[1:], "mark")
+    met = dealt.join(rest, ["deal", *on[1:]], "left").withColumn("mark", F.coalesce("common", "mark"))
+    return met.where("mark is not null").select(*cells.columns, "mark")
+
+
 def one_pass(cells: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """The cells whose suffixes are all repeated, and one of each of those still open."""
-    cores = cells.groupBy("core").agg(F.count("*").alias("n"), F.min("hull").alias("least"), F.max("hull").alias("most")).where("n > 1")
-    met = stored(cells.join(cores.select("core", F.expr("least = most").alias("alike")), "core"), name)
-    mixed = met.where("not alike")
-    hulls = stored(mixed.groupBy("core", "hull").agg(F.count("*").alias("n"), F.min(F.struct(*TEXT, "place")).alias("cell")), f"{name}-open")
-    twice = mixed.join(hulls.where("n > 1").select("core", "hull"), ["core", "hull"], "left_semi")
-    return met.where("alike").select(*TEXT, "place").union(twice.select(*TEXT, "place")), hulls.select("cell.*")
+    cores = cells.groupBy("core").agg(F.count("*").alias("n"), (F.min("hull") == F.max("hull")).alias("mark")).where("n > 1")
+    met = stored(marked(cells, stored(cores, f"{name}-cores"), ["core"]), name)
+    mixed = met.where("not mark").drop("mark")
+    hulls = mixed.groupBy("core", "hull").agg(F.count("*").alias("n"), F.min(F.struct(*TEXT, "place")).alias("cell"))
+    hulls = stored(hulls, f"{name}-open")
+    twice = marked(mixed, hulls.where("n > 1").withColumn("mark", F.lit(True)), ["core", "hull"])
+    return met.where("mark").select(*TEXT, "place").union(twice.select(*TEXT, "place")), hulls.select("cell.*")
 
 
 def removed_runs(cells: DataFrame, depth: int) -> DataFrame:
