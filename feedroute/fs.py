@@ -10,7 +10,7 @@ from __future__ import annotations
 import posixpath
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -73,6 +73,11 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return [unquote(f) for f in _joined(spark, reader.load(path).inputFiles())]
 
 
+def input_files(df: DataFrame) -> list[str]:
+    """Encoded paths of the files that a DataFrame reads, as listed when it was made."""
+    return _joined(df.sparkSession, df._jdf.inputFiles())
+
+
 def list_glob(spark: SparkSession, pattern: str) -> list[str]:
     """Decoded paths of the files matching a glob (e.g. ``<folder>/*.commit``)."""
     reader = spark._jsparkSession.read().format("text")

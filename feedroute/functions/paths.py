@@ -22,6 +22,12 @@ def parent(path: Column) -> Column:
     return F.regexp_replace(path, "/[^/]*$", "")
 
 
+def ancestors(path: Column) -> Column:
+    """Every folder above a path, from the root down."""
+    parts = F.split(path, "/")
+    return F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: F.array_join(F.slice(parts, 1, i), "/"))
+
+
 def gateway(path: Column) -> Column:
     """The path up to, not including, its first ``/in/``."""
     return F.substring_index(path, "/in/", 1)

@@ -71,6 +71,11 @@ def record_columns(quoted: Column, plain: Column) -> list[Column]:
 _TRIM = r"^\s+|\s+$"
 
 
+def trimmed(value: Column) -> Column:
+    """A value as it reads back from delimited text: without outer white space, null if empty."""
+    return F.nullif(F.regexp_replace(value, _TRIM, ""), F.lit(""))
+
+
 def write_field(value: Column) -> Column:
     """One value as the delimited writer prints it.
 

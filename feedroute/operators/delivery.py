@@ -134,20 +134,24 @@ def _expected_and_delivered(batches: DataFrame, committed: DataFrame, routed: Da
     return expected, got
 
 
+def signed_counts(expected: DataFrame, got: DataFrame, by: list[str]) -> DataFrame:
+    """How many more of each record are expected than there are: ``by``, six fields, d (not 0)."""
+    return (
+        expected.select(*by, *FIELDS, F.lit(1).alias("d"))
+        .unionByName(got.select(*by, *FIELDS, F.lit(-1).alias("d")))
+        .groupBy(*by, *FIELDS)
+        .agg(F.sum("d").alias("d"))
+        .where(F.col("d") != 0)
+    )
+
+
 def reconcile(batches: DataFrame, committed: DataFrame, routed: DataFrame, delivered: DataFrame) -> DataFrame:
     """Records missing from or surplus in each batch's delivery, as multisets.
 
     Columns: checkpoint, batch_id, six fields, problem (missing/surplus), n.
     """
     expected, got = _expected_and_delivered(batches, committed, routed, delivered)
-    diff = (
-        expected.withColumn("__d", F.lit(1))
-        .unionByName(got.withColumn("__d", F.lit(-1)))
-        .groupBy("checkpoint", "batch_id", *FIELDS)
-        .agg(F.sum("__d").alias("d"))
-        .where(F.col("d") != 0)
-    )
-    return diff.select(
+    return signed_counts(expected, got, ["checkpoint", "batch_id"]).select(
         "checkpoint",
         "batch_id",
         *FIELDS,

@@ -18,8 +18,8 @@ from feedroute.operators.routing import (
     split_routes,
     validation_status,
 )
-from feedroute.session import work_dir
-from feedroute.sinks.lines import QUARANTINE, read_lines, write_lines
+from feedroute.session import checkpoint_root, work_dir
+from feedroute.sinks.lines import QUARANTINE, landed_quarantine, read_lines, write_lines, write_mended
 from feedroute.sources.tables import Tables
 
 TOPUP_VIEW_SQL = "SELECT file_id, line_no, Type, C2, C3, C4, C5, C6 FROM {view} WHERE Type = :tag"
@@ -87,11 +87,11 @@ def mend_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
     Returns what became of each line: file_id, line_no, raw_line, outcome, six fields.
     """
-    held = mended(read_lines(spark, out).where(F.col("route") == QUARANTINE)).checkpoint()
-    rest = F.when(F.col("outcome") == QUARANTINE, F.col("raw_line"))
-    moved = held.where("outcome <> 'dropped'").withColumns({"route": F.col("outcome"), "raw_line": rest})
-    write_lines(moved, out, replace=False)
-    return held
+    checkpoint_root(spark)
+    held = read_lines(spark, out).where(F.col("route") == QUARANTINE).select("file_id", "line_no").checkpoint()
+    lines = mended(landed_quarantine(spark, out)).checkpoint()
+    write_mended(lines.where(F.col("outcome") != QUARANTINE).withColumnRenamed("outcome", "route"), out)
+    return lines.join(held, ["file_id", "line_no"], "left_semi")
 
 
 def reroute_quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,24 +79,29 @@ def match_logged_inputs(spark: SparkSession, folder: str) -> DataFrame:
     return Run(spark, folder).inputs.select("checkpoint", "batch_id", "logged_path", "file_id")
 
 
-LINEAGE_KEYS = ("checkpoint", "output_path")
+LINEAGE_SCHEMA = "route string, batch_id long, file_id long, output_path string, checkpoint string"
 
 
-def store_lineage(spark: SparkSession, folder: str, table: str) -> int:
-    """Upsert the run's lineage into a versioned table keyed by checkpoint and
-    output path, so storing a replayed run again adds no duplicates."""
-    from feedroute.sinks.tables import upsert
+def store_lineage(spark: SparkSession, folder: str, table: str) -> None:
+    """Store the run's lineage as Parquet with one partition per checkpoint.
+
+    A checkpoint's logs only grow and tell its whole history, so its partition is replaced and
+    those of other checkpoints stay: storing a run again adds no duplicates.
+    """
+    rows = Run(spark, folder).lineage().repartition("checkpoint")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("checkpoint").parquet(table)
 
-    return upsert(spark, table, Run(spark, folder).lineage(), LINEAGE_KEYS)
+
+def stored_lineage(spark: SparkSession, table: str) -> DataFrame:
+    rows = spark.read.schema(LINEAGE_SCHEMA).parquet(table)
+    return rows.select("checkpoint", "route", "batch_id", "file_id", "output_path")
 
 
 def lineage_from_checkpoint_logs(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """The run's lineage, stored in ``table`` (default: a new one) and read from there."""
-    from feedroute.sinks.tables import read_table
-
     table = table or work_dir(spark, "lineage")
     store_lineage(spark, folder, table)
-    return read_table(spark, table)
+    return stored_lineage(spark, table)
 
 
 def lineage_join(spark: SparkSession, folder: str) -> DataFrame:

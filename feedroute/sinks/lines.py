@@ -1,9 +1,9 @@
-"""Routed lines that keep their place in the input, with a quarantine that can be emptied.
+"""Routed lines that keep their place in the input, with a quarantine whose lines can be mended.
 
-A folder holds versions ``v=<n>/route=<name>/`` and a ``_latest`` pointer to the first and
-last one that count. Each version adds lines to the routes and replaces the quarantine. The
-pointer moves last, so a line leaves the quarantine and enters its route in one step, and a
-run that failed in between is done over without delivering anything twice.
+``<out>/landed/route=<name>/`` holds the lines as they were routed, ``<out>/mended/route=<name>/``
+what became of quarantined ones. Both are plain Parquet, each written in one go in place of
+what it held. Mending starts from the landed lines every time, so a run that failed is done
+over, and a second run delivers nothing twice.
 """
 
 from __future__ import annotations
@@ -11,37 +11,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedroute import FIELDS, fs
+from feedroute import FIELDS
 
 QUARANTINE = "quarantine"
-SCHEMA = "file_id long, line_no long, " + ", ".join(f"{f} string" for f in FIELDS) + ", raw_line string, v int, route string"
+SCHEMA = "file_id long, line_no long, " + ", ".join(f"{f} string" for f in FIELDS) + ", raw_line string, route string"
 
 
-def versions(spark: SparkSession, folder: str) -> tuple[int, int]:
-    """The first and last version that count; (0, -1) for a new folder."""
-    first, last = (fs.read_text(spark, f"{folder}/_latest") or "0 -1").split()
-    return int(first), int(last)
+def _write(rows: DataFrame, folder: str) -> None:
+    rows.select("file_id", "line_no", *FIELDS, "raw_line", "route").write.mode("overwrite").partitionBy("route").parquet(folder)
 
 
-def write_lines(rows: DataFrame, folder: str, replace: bool = True) -> None:
-    """Write rows (file_id, line_no, route, six fields, maybe raw_line) as a new version,
-    in place of all earlier ones (also of a route that is now empty) or on top of them.
-
-    Folders are those of this layout only; what else lies in ``folder`` stays.
-    """
-    spark = rows.sparkSession
-    first, last = versions(spark, folder)
+def write_lines(rows: DataFrame, out: str) -> None:
+    """Write rows (file_id, line_no, route, six fields, maybe raw_line) in place of all
+    that ``out`` held of this layout, also of a route that is now empty."""
     if "raw_line" not in rows.columns:
         rows = rows.withColumn("raw_line", F.lit(None).cast("string"))
-    rows.select("file_id", "line_no", *FIELDS, "raw_line", "route").write.mode("overwrite").partitionBy("route").parquet(
-        f"{folder}/v={last + 1}"
-    )
-    fs.write_text(spark, f"{folder}/_latest", f"{last + 1 if replace else first} {last + 1}")
-
-
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """file_id, line_no, route, six fields and raw_line of the lines that count now."""
-    first, last = versions(spark, folder)
-    rows = spark.read.schema(SCHEMA).option("basePath", folder).parquet(*(f"{folder}/v={v}" for v in range(first, last + 1)))
-    now = (F.col("route") != QUARANTINE) | (F.col("v") == last)
-    return rows.where(now).select("file_id", "line_no", "route", *FIELDS, "raw_line")
+    _write(rows.sparkSession.createDataFrame([], SCHEMA), f"{out}/mended")
+    _write(rows, f"{out}/landed")
+
+
+def write_mended(rows: DataFrame, out: str) -> None:
+    """Write the quarantined lines that left quarantine, in place of an earlier mending."""
+    _write(rows.withColumn("raw_line", F.lit(None).cast("string")), f"{out}/mended")
+
+
+def landed_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The lines that were quarantined when they were routed."""
+    return spark.read.schema(SCHEMA).parquet(f"{out}/landed").where(F.col("route") == QUARANTINE)
+
+
+def read_lines(spark: SparkSession, out: str) -> DataFrame:
+    """file_id, line_no, route, six fields and raw_line: each route's lines, and what is still
+    in quarantine."""
+    landed, mended = (spark.read.schema(SCHEMA).parquet(f"{out}/{part}") for part in ("landed", "mended"))
+    held = landed_quarantine(spark, out).join(mended.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti")
+    rows = landed.where(F.col("route") != QUARANTINE).unionByName(mended.where(F.col("route") != "dropped")).unionByName(held)
+    return rows.select("file_id", "line_no", "route", *FIELDS, "raw_line")

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedroute import fs
 from feedroute.functions import paths as P
 from feedroute.operators.parsing import parse_lines
 
@@ -69,10 +70,14 @@ def feed_table(spark: SparkSession, input_dir: str | list[str]) -> DataFrame:
     return with_position(with_source(_reader(spark.read, False, None, MAX_FILE_AGE).load(input_dir)))
 
 
-def feed_files(spark: SparkSession, input_dir: str | list[str]) -> DataFrame:
-    """The files ``feed_table`` reads (``source_path``), listed without reading them."""
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(input_dir)
-    return listed.select(P.percent_decode(F.col("_metadata.file_path")).alias("source_path"))
+def feed_files(raw: DataFrame) -> DataFrame:
+    """The files of a ``feed_table`` (``source_path``), also those without lines.
+
+    They come from the listing that its rows are read by, so no file can land in between.
+    """
+    listed = raw.sparkSession.createDataFrame([(f,) for f in fs.input_files(raw)], "file string")
+    # rows name local files with one slash
+    return listed.select(P.percent_decode(F.regexp_replace("file", "^file:///", "file:/")).alias("source_path"))
 
 
 def parse_feed(raw: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "launch_requests",
+    "launch_history",
     "landing_files",
     "feed_lines",
     "checkpoint_log",

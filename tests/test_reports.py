@@ -196,12 +196,14 @@ def test_split_partitions_rows(spark, sf001):
 
 
 def test_lineage_store_upserts_without_duplicates(spark, sf001, tmp_path):
-    from feedroute.sinks.tables import read_table
-
     table = str(tmp_path / "lineage")
-    assert runs.store_lineage(spark, sf001, table) == 0
-    assert runs.store_lineage(spark, sf001, table) == 1
-    stored = read_table(spark, table)
+    other = spark.createDataFrame([("usage", 1, 2, "p", "file:///elsewhere/usage")], runs.LINEAGE_SCHEMA)
+    other.write.partitionBy("checkpoint").parquet(table)
+    runs.store_lineage(spark, sf001, table)
+    runs.store_lineage(spark, sf001, table)
+    stored = runs.stored_lineage(spark, table)
+    assert stored.where("checkpoint = 'file:///elsewhere/usage'").count() == 1
+    stored = stored.where("checkpoint <> 'file:///elsewhere/usage'")
     assert spark_bag(stored) == spark_bag(runs.lineage_from_checkpoint_logs(spark, sf001), stored.columns)
 
 
