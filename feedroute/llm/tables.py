@@ -31,3 +31,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_dir(df.sparkSession, name)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or one like it that no column has yet."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
