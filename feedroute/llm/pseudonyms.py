@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedroute.llm.tables import unused
+
 ROUNDS = 8
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
@@ -224,12 +226,12 @@ def replace(text: str, key: bytes) -> tuple[str, list[str]]:
     return "".join([*out, text[done:]]), kinds
 
 
-def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
+def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", kinds_col: str = "replaced") -> DataFrame:
     """``docs`` with personal data in the text column replaced, and ``replaced``, the kinds
     of what was replaced in each text, in order.
 
     A null text stays null and has no kinds. All other columns and rows stay as they are; a
-    column named ``replaced`` is overwritten. Texts keep their length.
+    column named ``kinds_col`` is overwritten. Texts keep their length.
     """
     secret = hashlib.blake2b(key.encode()).digest()
 
@@ -241,7 +243,8 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     # every form holds an at sign or a digit; other texts don't leave the JVM
     sought = F.when(F.col(text_col).rlike("[@0-9]"), F.col(text_col))
     none = F.array().cast("array<string>")
-    done = docs.drop("replaced").withColumn("_masked", masked(sought))
+    both = unused(docs, "masked")
+    done = docs.drop(kinds_col).withColumn(both, masked(sought))
     return done.withColumns(
-        {text_col: F.coalesce("_masked.text", F.col(text_col)), "replaced": F.coalesce("_masked.kinds", none)}
-    ).drop("_masked")
+        {text_col: F.coalesce(F.col(both)["text"], F.col(text_col)), kinds_col: F.coalesce(F.col(both)["kinds"], none)}
+    ).drop(both)

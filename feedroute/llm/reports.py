@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,12 @@ from feedroute.llm.toxicity import with_toxicity
 from feedroute.session import work_dir
 
 END_ID = 2
-# Pseudonyms are secret only under a key of one's own.
-KEY_VARIABLE, DEFAULT_KEY = "PSEUDONYM_KEY", "change-me"
+KEY_VARIABLE = "PSEUDONYM_KEY"
+
+
+def pseudonym_key() -> str:
+    """The key of one's own, or a new one: then pseudonyms are linked within a run, not between runs."""
+    return os.environ.get(KEY_VARIABLE) or secrets.token_hex(16)
 
 
 def tokenizer_file(name: str) -> str:
@@ -48,7 +53,7 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents with personal data replaced, with what was replaced."""
-    return pseudonymise(corpus(spark, folder, "documents"), os.environ.get(KEY_VARIABLE, DEFAULT_KEY))
+    return pseudonymise(corpus(spark, folder, "documents"), pseudonym_key())
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
