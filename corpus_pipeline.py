@@ -7,8 +7,6 @@ next stage's documents, so a lost executor costs a stage's tasks, not the run.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,8 @@ from feedroute.llm.contamination import benchmark_hits
 from feedroute.llm.near_copies import near_copy_groups
 from feedroute.llm.packing import pack_documents
 from feedroute.llm.pseudonyms import pseudonymise
-from feedroute.llm.reports import DEFAULT_KEY, END_ID, KEY_VARIABLE, tokenizer_file
-from feedroute.llm.tables import corpus
+from feedroute.llm.reports import END_ID, pseudonym_key, tokenizer_file
+from feedroute.llm.tables import corpus, unused
 from feedroute.llm.toxicity import with_toxicity
 from feedroute.session import work_dir
 
@@ -27,33 +25,37 @@ TOXIC = 0.5
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that don't read like those labelled toxic; all labels teach."""
-    return with_toxicity(docs, corpus(spark, folder, "labels")).where(F.col("score") < TOXIC).select(docs.columns)
+    score, evidence = unused(docs, "score"), unused(docs, "evidence")
+    scored = with_toxicity(docs, corpus(spark, folder, "labels"), score_col=score, evidence_col=evidence)
+    return scored.where(F.col(score) < TOXIC).select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies, and one row of each document.
 
-    Documents without an id can't be told apart and stay.
+    A document is known by its id and text together, so different texts under one id stay.
     """
-    groups = near_copy_groups(docs)
-    dropped = groups.where("not kept").select("doc_id").distinct()
-    repeated = groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
-    left = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(
-        left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    )
+    key = unused(docs, "document")
+    docs_by_key = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = near_copy_groups(docs_by_key, id_col=key).withColumnRenamed("doc_id", key)
+    dropped = groups.where("not kept").select(key).distinct()
+    repeated = groups.where("kept").groupBy(key).count().where("count > 1").select(key).checkpoint()
+    left = docs_by_key.join(dropped, key, "left_anti")
+    once = left.join(repeated, key, "left_semi").dropDuplicates([key])
+    return left.join(repeated, key, "left_anti").unionByName(once).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that hold no passage of the benchmark."""
     hits = benchmark_hits(docs, corpus(spark, folder, "benchmark")).where("hit_words > 0")
-    found = hits.select(F.xxhash64("doc_id", "text").alias("_key")).distinct()
-    return docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(found, "_key", "left_anti").select(docs.columns)
+    key = unused(docs, "document")
+    found = hits.select(F.xxhash64("doc_id", "text").alias(key)).distinct()
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")).join(found, key, "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with pseudonyms in place of personal data."""
-    return pseudonymise(docs, os.environ.get(KEY_VARIABLE, DEFAULT_KEY)).select(docs.columns)
+    return pseudonymise(docs, pseudonym_key(), kinds_col=unused(docs, "replaced")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
