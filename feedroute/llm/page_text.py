@@ -34,10 +34,12 @@ SPACE = re.compile(r"\s+")
 Block = tuple[str, tuple[str, ...], int]  # text, tag path, characters within links
 
 
-# Comments, elements whose content isn't markup, tags (quoted values may hold ">") and declarations.
+# Comments; elements that go with their content, of which only scripts and the like run to the
+# page's end if they aren't closed; tags (quoted values may hold ">", other quotes mean nothing); declarations.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|noscript|template|iframe|svg|select|button)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>"']++|"[^"]*"|'[^']*')*+[^>]*)(?:>|\Z)|<[!?/][^>]*>""",
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title)\b(?:[^>]*/>|[^>]*>.*?(?:</(?P=raw)\s*>|\Z))"
+    r"|<(?P<left>noscript|template|iframe|svg|select|button)\b(?:[^>]*/>|[^>]*>(?:(?:(?!<(?P=left)\b).)*?</(?P=left)\s*>)?)"
+    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>"'=]++|=\s*+(?:"[^"]*"|'[^']*')|[="'])*+)(?:>|\Z)|<[!?/][^>]*>""",
     re.S | re.I,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -76,7 +78,7 @@ def blocks_of(page: str | None) -> list[Block]:
     for m in MARKUP.finditer(page):
         add(page[at : m.start()])
         at, tag = m.end(), (m["tag"] or "").lower()
-        if m["raw"] or (tag and tag not in INLINE):
+        if m["raw"] or m["left"] or (tag and tag not in INLINE):
             end_block()
         if not tag or tag in VOID:
             continue
