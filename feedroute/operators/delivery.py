@@ -173,13 +173,11 @@ def batch_delivery_counts(batches: DataFrame, committed: DataFrame, routed: Data
     return out.select("checkpoint", "batch_id", "file_id", exp.alias("expected"), dlv.alias("delivered"), status.alias("status"))
 
 
-def complete_output_naming(lineage_rows: DataFrame, inputs: DataFrame, listing: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Content of each batch's final named file once naming is finished.
+def naming_pieces(lineage_rows: DataFrame, inputs: DataFrame, listing: DataFrame) -> DataFrame:
+    """The files that make up each finished named file, in order: checkpoint, final_path, part, path.
 
-    For the highest committed batch mapping to a name: the surviving committed
-    outputs in path order, and for a vanished first output the named file that
-    already replaced it. Lines keep their order and are renumbered from 1.
-    Columns: final_path, line_no, line.
+    For the highest committed batch mapping to a name: the surviving committed outputs in
+    path order, and for a vanished first output the named file that already replaced it.
     """
     named = named_files(inputs).select("checkpoint", "batch_id", "named_path")
     outs = lineage_rows.select("checkpoint", "batch_id", "output_path").join(named, ["checkpoint", "batch_id"])
@@ -194,7 +192,15 @@ def complete_output_naming(lineage_rows: DataFrame, inputs: DataFrame, listing:
         F.when(F.col("exists"), F.col("output_path"))
         .when((F.col("part") == 1) & F.coalesce(F.col("named_exists"), F.lit(False)), F.col("named_path"))
     )
-    sources = parts.select(F.col("named_path").alias("final_path"), "part", src.alias("path")).where(F.col("path").isNotNull())
+    return parts.select("checkpoint", F.col("named_path").alias("final_path"), "part", src.alias("path")).where(F.col("path").isNotNull())
+
+
+def complete_output_naming(lineage_rows: DataFrame, inputs: DataFrame, listing: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Content of each batch's final named file once naming is finished (see
+    ``naming_pieces``). Lines keep their order and are renumbered from 1.
+    Columns: final_path, line_no, line.
+    """
+    sources = naming_pieces(lineage_rows, inputs, listing).drop("checkpoint")
     rows = join_bounded(delivered, sources, "path").select("final_path", "part", "line_no", "line")
     numbered = ordinal(
         rows,
