@@ -1,8 +1,9 @@
 """Personal data replaced by pseudonyms of the same format.
 
 Phone, card and account numbers, addresses of machines and mailboxes, and dates are
-checked, then permuted within the set of valid values of their form by a keyed Feistel
-network. Equal values so get equal pseudonyms in every document, no two values share
+checked, then permuted within the set of valid values of their kind by a keyed Feistel
+network. What is permuted is the number or date itself, which is then written in the form
+found: a value has one pseudonym in all documents and spellings, no two values share
 one, and no value keeps its own.
 """
 
@@ -23,8 +24,16 @@ from feedroute.llm.tables import unused
 ROUNDS = 8
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
-# Days that can't be taken for months.
-LATE_DAYS = [n for n in range(FIRST_DAY, LAST_DAY + 1) if date.fromordinal(n).day > 12]
+# Dates by whether their day could be taken for a month; each date moves among its own kind.
+DATES: dict[bool, list[int]] = {False: [], True: []}
+for _n in range(FIRST_DAY, LAST_DAY + 1):
+    DATES[date.fromordinal(_n).day > 12].append(_n)
+
+# Country calling codes of one and two digits; all others have three.
+CALLING_CODES = set(
+    "1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 "
+    "60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split()
+)
 
 # What stands before, in and after each form.
 PARTS = {
@@ -99,7 +108,8 @@ def account_check(country: str, body: str) -> str:
 
 
 def mail(found: str, key: bytes) -> str | None:
-    return permute(found, key)
+    new = permute(found.lower(), key)
+    return "".join(n.upper() if c.isupper() else n for c, n in zip(found, new))
 
 
 def host(found: str, key: bytes) -> str | None:
@@ -131,7 +141,7 @@ def account(found: str, key: bytes) -> str | None:
 def day(found: str, key: bytes) -> str | None:
     year_first = found[4] == "-"
     a, b, c = map(int, re.split(r"\D", found))
-    # month first only where day first is no date; such dates are permuted among themselves
+    # month first only where day first is no date
     month_first = not year_first and b > 12
     try:
         at = (date(a, b, c) if year_first else date(c, a, b) if month_first else date(c, b, a)).toordinal()
@@ -139,11 +149,13 @@ def day(found: str, key: bytes) -> str | None:
         return None
     if not FIRST_DAY <= at <= LAST_DAY:
         return None
-    if month_first:
-        new = date.fromordinal(LATE_DAYS[moved(bisect_left(LATE_DAYS, at), len(LATE_DAYS), key)])
-        return f"{new.month:02d}{found[2]}{new.day:02d}{found[5]}{new.year:04d}"
-    new = date.fromordinal(FIRST_DAY + moved(at - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key))
-    return new.isoformat() if year_first else f"{new.day:02d}{found[2]}{new.month:02d}{found[5]}{new.year:04d}"
+    late = date.fromordinal(at).day > 12
+    kind = DATES[late]
+    new = date.fromordinal(kind[moved(bisect_left(kind, at), len(kind), key + bytes([late]))])
+    if year_first:
+        return new.isoformat()
+    first, second = (new.month, new.day) if month_first else (new.day, new.month)
+    return f"{first:02d}{found[2]}{second:02d}{found[5]}{new.year:04d}"
 
 
 def person(found: str, key: bytes) -> str | None:
@@ -164,17 +176,30 @@ def card(found: str, key: bytes) -> str | None:
     return refill(found, body + luhn_digit(body))
 
 
+def north_american(body: str) -> bool:
+    return len(body) == 10 and body[0] > "1" and body[3] > "1"
+
+
 def phone(found: str, key: bytes) -> str | None:
-    digits = re.sub(r"\D", "", found)
+    """The number behind its country code is permuted. Numbers without a code are North
+    American by their form; a zero in brackets is dialled only within the country and stays."""
+    head, trunk, tail = found.partition("(0)") if found[0] == "+" else ("", "", found)
+    digits = re.sub(r"\D", "", head + tail)
     if not 8 <= len(digits) <= 15:
         return None
-    code = re.match(r"\+?(\d*)", found)[1] if found[0] == "+" else ""
-    code = "" if len(code) > 3 else code
+    code = "" if found[0] != "+" else next((digits[:n] for n in (1, 2) if digits[:n] in CALLING_CODES), digits[:3])
     body = digits[len(code) :]
-    sets = [DIGITS] * len(body)
-    if len(body) == 10 and code in ("", "1") and body[0] > "1" and body[3] > "1":
-        sets[0] = sets[3] = DIGITS[2:]
-    return refill(found, code + permute(body, key, sets))
+    own = hashlib.blake2b((code or "1").encode(), key=key, digest_size=32).digest()
+    if code in ("", "1") and north_american(body):
+        new = permute(body, own, [DIGITS[2:], DIGITS, DIGITS, DIGITS[2:], *[DIGITS] * 6])
+    else:
+        sets = ["0" if body[0] == "0" else DIGITS[1:], *[DIGITS] * (len(body) - 1)]
+        new = permute(body, own, sets)
+        while code == "1" and north_american(new):  # those are pseudonyms of valid numbers
+            new = permute(new, own, sets)
+    new = code + new
+    at = sum(c.isdigit() for c in head)
+    return refill(head, new[:at]) + trunk + refill(tail, new[at:])
 
 
 FORMS: dict[str, Callable[[str, bytes], str | None]] = {
