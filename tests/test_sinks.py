@@ -338,3 +338,29 @@ def test_lineage_from_a_live_checkpoint(spark, gateway):
     assert sources == {"mobile001.tsv", "mobile002.tsv", "old.tsv"}
     assert all(p.output_file.startswith("part-") for p in pairs)
     assert len({p.batch_id for p in pairs}) == 3
+
+
+def test_small_batches_are_grouped_without_a_shuffle(spark, gateway):
+    from feedroute.operators.joins import in_one_task
+    from feedroute.sources.feed import feed_table
+
+    raw = feed_table(spark, f"{gateway}/in")
+    one = in_one_task(raw.coalesce(1)).groupBy("source_path").count()
+    assert "Exchange" not in one._jdf.queryExecution().executedPlan().toString()
+    many = raw.repartition(3)
+    assert in_one_task(many) is many
+
+
+def test_a_stream_parses_in_its_own_plan(spark, gateway, monkeypatch):
+    """Putting the parser together takes longer than a small batch, so it happens once a stream."""
+    from feedroute.sinks import named
+    from feedroute.streaming import router
+
+    calls = []
+    for module in (named, router):
+        parse = module.parse_feed
+        monkeypatch.setattr(module, "parse_feed", lambda raw, parse=parse: calls.append(1) or parse(raw))
+    ck = tempfile.mkdtemp(prefix="feedroute-ck-")
+    start_named_stream(spark, f"{gateway}/in", f"{ck}/m", f"{ck}/named").awaitTermination()
+    start_route_stream(spark, f"{gateway}/in", f"{ck}/out", f"{ck}/routes", files_per_batch=1).awaitTermination()
+    assert len(calls) == 2
