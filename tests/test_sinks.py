@@ -364,3 +364,39 @@ def test_a_stream_parses_in_its_own_plan(spark, gateway, monkeypatch):
     start_named_stream(spark, f"{gateway}/in", f"{ck}/m", f"{ck}/named").awaitTermination()
     start_route_stream(spark, f"{gateway}/in", f"{ck}/out", f"{ck}/routes", files_per_batch=1).awaitTermination()
     assert len(calls) == 2
+
+
+def test_a_small_batch_is_routed_in_one_job(spark, gateway):
+    ck = tempfile.mkdtemp(prefix="feedroute-ck-")
+    query = start_route_stream(spark, f"{gateway}/in", f"{gateway}/out", ck, files_per_batch=1)
+    query.awaitTermination()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == len(query.recentProgress) == 3
+    assert rows(read_routes(spark, f"{gateway}/out")) == EXPECTED
+
+
+def test_long_source_logs_list_the_same_files(spark, gateway, monkeypatch):
+    from feedroute.sources import logs
+
+    ck = tempfile.mkdtemp(prefix="feedroute-ck-")
+    start_route_stream(spark, f"{gateway}/in", f"{gateway}/out", ck).awaitTermination()
+    short = logs.batch_files(spark, f"{ck}/gen=0/stream", 0)
+    monkeypatch.setattr(logs, "SHORT_LOG", 0)
+    long = logs.batch_files(spark, f"{ck}/gen=0/stream", 0)
+    assert len(short) == 3 and short == sorted(r.source_path for r in long.collect())
+
+
+def test_stream_logs_suit_the_checkpoint(spark, monkeypatch):
+    from feedroute import fs
+    from feedroute.session import LOCAL_LOG_WRITER, LOG_WRITER, choose_log_writer
+
+    own = spark.newSession()
+    own.conf.unset(LOG_WRITER)
+    choose_log_writer(own, tempfile.mkdtemp(prefix="feedroute-ck-"))
+    assert own.conf.get(LOG_WRITER) == LOCAL_LOG_WRITER
+    with monkeypatch.context() as patch:
+        patch.setattr(fs, "qualified", lambda _, path: f"hdfs://store{path}")
+        choose_log_writer(own, "/checkpoints")
+    assert own.conf.get(LOG_WRITER, None) is None
+    own.conf.set(LOG_WRITER, "mine")
+    choose_log_writer(own, "/tmp/checkpoints")
+    assert own.conf.get(LOG_WRITER) == "mine"
