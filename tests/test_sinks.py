@@ -10,7 +10,7 @@ from feedroute import FIELDS
 from feedroute.fs import OverlapError
 from feedroute.plans.jobs import route_folder
 from feedroute.sinks.named import read_manifests, read_named
-from feedroute.sinks.routes import read_route, read_routes
+from feedroute.sinks.routes import read_outputs, read_route, read_routes
 from feedroute.streaming.named import start_named_stream
 from feedroute.streaming.router import start_route_stream
 
@@ -400,3 +400,17 @@ def test_stream_logs_suit_the_checkpoint(spark, monkeypatch):
     own.conf.set(LOG_WRITER, "mine")
     choose_log_writer(own, "/tmp/checkpoints")
     assert own.conf.get(LOG_WRITER) == "mine"
+
+
+def test_many_outputs_are_read_in_one_scan(spark, gateway):
+    outs = []
+    for name, lines in (("a", ["USAGE 1 u t 1 a", "TOPUP 2 u t 2 b"]), ("b c", ["USAGE 1 u t 1 a"]), ("none", [])):
+        write(f"{gateway}/{name}/in/d1/mobile001.tsv", lines, 1_700_000_000)
+        outs.append(f"{gateway}/{name}/out")
+        start_route_stream(spark, f"{gateway}/{name}/in", outs[-1], tempfile.mkdtemp(prefix="feedroute-ck-")).awaitTermination()
+    apart = [tuple(r) for out in outs for r in read_routes(spark, out).collect()]
+    together = read_outputs(spark, outs)
+    assert sorted(tuple(r) for r in together.collect()) == sorted(apart) and len(apart) == 3
+    scans = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Relation ")
+    assert scans(together) == scans(read_outputs(spark, outs[:1]))
+    assert read_outputs(spark, outs[2:]).columns == together.columns
