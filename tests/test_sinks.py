@@ -414,3 +414,30 @@ def test_many_outputs_are_read_in_one_scan(spark, gateway):
     scans = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Relation ")
     assert scans(together) == scans(read_outputs(spark, outs[:1]))
     assert read_outputs(spark, outs[2:]).columns == together.columns
+
+
+@pytest.fixture()
+def two_gateways():
+    """Made-up files of two gateways; both files of the first claim the same names."""
+    root = tempfile.mkdtemp(prefix="feedroute-two-")
+    write(f"{root}/g1/in/d1/mobile1.tsv", ["USAGE 1 a t 1 x", "TOPUP 2 a t 1 x"], 1_700_000_000)
+    write(f"{root}/g1/in/d2/mobile1.tsv", ["USAGE 3 a t 1 x"], 1_700_000_010)
+    write(f"{root}/g2/in/d1/mobile1.tsv", ["USAGE 4 b t 1 y", "TOPUP 5 b t 1 y"], 1_700_000_020)
+    return root
+
+
+def test_one_first_come_stream_takes_a_file_of_each_gateway_per_batch(spark, two_gateways):
+    from feedroute.sinks.named import read_arrivals
+
+    ck, inputs = tempfile.mkdtemp(prefix="feedroute-ck-"), [f"{two_gateways}/{g}/in" for g in ("g1", "g2")]
+    start_named_stream(spark, inputs, f"{ck}/m", ck, newest_first=False, first_come=True).awaitTermination()
+    assert sorted(os.listdir(f"{ck}/stream/commits"))[-1] == "1"
+    got = read_arrivals(spark, f"{ck}/m").collect()
+    place = lambda path: path.split(two_gateways)[1]
+    assert sorted((place(r.source_path), r.route, r.status, r.n_rows) for r in got) == [
+        ("/g1/in/d1/mobile1.tsv", "topup", "published", 1),
+        ("/g1/in/d1/mobile1.tsv", "usage", "published", 1),
+        ("/g1/in/d2/mobile1.tsv", "usage", "refused", 1),
+        ("/g2/in/d1/mobile1.tsv", "topup", "published", 1),
+        ("/g2/in/d1/mobile1.tsv", "usage", "published", 1),
+    ]
