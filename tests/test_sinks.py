@@ -441,3 +441,13 @@ def test_one_first_come_stream_takes_a_file_of_each_gateway_per_batch(spark, two
         ("/g2/in/d1/mobile1.tsv", "topup", "published", 1),
         ("/g2/in/d1/mobile1.tsv", "usage", "published", 1),
     ]
+
+
+def test_manifest_entries_count_within_each_gateway(spark, two_gateways):
+    ck, inputs = tempfile.mkdtemp(prefix="feedroute-ck-"), [f"{two_gateways}/{g}/in" for g in ("g1", "g2")]
+    start_named_stream(spark, inputs, f"{ck}/m", ck).awaitTermination()
+    got = read_manifests(spark, f"{ck}/m").collect()
+    # both files with usage rows of the first gateway claim one name
+    assert sorted((r.path.split(two_gateways)[1], r.batch_id, r.entry_no) for r in got) == [
+        ("/g1/out/topup/topup1.tsv", 1, 0), ("/g2/out/topup/topup1.tsv", 0, 0), ("/g2/out/usage/usage1.tsv", 0, 1),
+    ]
