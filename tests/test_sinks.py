@@ -451,3 +451,24 @@ def test_manifest_entries_count_within_each_gateway(spark, two_gateways):
     assert sorted((r.path.split(two_gateways)[1], r.batch_id, r.entry_no) for r in got) == [
         ("/g1/out/topup/topup1.tsv", 1, 0), ("/g2/out/topup/topup1.tsv", 0, 0), ("/g2/out/usage/usage1.tsv", 0, 1),
     ]
+
+
+def test_launches_share_the_routed_rows(spark):
+    """Two made-up launches over one folder: each row is routed once."""
+    from pyspark.sql import types as T
+
+    from feedroute.plans.jobs import run_launches
+
+    root, seen = tempfile.mkdtemp(prefix="feedroute-launches-"), spark.sparkContext.accumulator(0)
+    launches = spark.createDataFrame(
+        [(k, "ok", "file:///made/up/in", f"file://{root}/{k}", "csv") for k in (1, 2)],
+        "request_id long, status string, input_dir string, output_dir string, out_format string",
+    )
+    routed = spark.createDataFrame(
+        [("usage", f"file:///made/up/in/{k}", "USAGE", str(k), "s", "t", "1", "c") for k in range(3)],
+        "route string, source_path string, " + ", ".join(f"{f} string" for f in FIELDS),
+    )
+    counted = F.udf(lambda v: seen.add(1) or v, T.StringType())
+    got = run_launches(spark, launches, routed.withColumn("C2", counted("C2")), f"{root}/results")
+    assert rows(got, ("request_id", "C2")) == [(k, c) for k in (1, 2) for c in "012"]
+    assert seen.value == 3
